@@ -31,7 +31,7 @@ def convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     if isinstance(dtype, T.LongType):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
     if isinstance(dtype, T.DoubleType):
