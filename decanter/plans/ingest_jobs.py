@@ -126,14 +126,22 @@ def load_batch(spark: SparkSession, landing_dir: str, warehouse: Warehouse, run_
     return len(paths)
 
 
-def write_batch(warehouse: Warehouse, lines: DataFrame, run_id: int, load_time) -> None:
-    """Check the lines once and write staging, quarantine and history partitions for ``run_id``."""
+def write_batch(warehouse: Warehouse, lines: DataFrame, run_id: int, load_time,
+                data_files_only: bool = False) -> None:
+    """Check the lines once and write staging, quarantine and history partitions for ``run_id``.
+
+    With ``data_files_only`` a file with no data line (header only) gets no
+    history row, as in the standing load, where such a file stays pending.
+    """
     checked = I.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tag = F.lit(int(run_id)).cast("long").alias(RUN)
         warehouse.overwrite_partitions(STAGING, I.accepted_lines(checked).select("*", tag))
         warehouse.overwrite_partitions(QUARANTINE, I.rejected_lines(checked).select("*", tag))
-        warehouse.overwrite_partitions(HISTORY, I.load_history(lines, load_time).select("*", tag))
+        history = I.load_history(lines, load_time)
+        if data_files_only:
+            history = history.filter(F.col("rows_parsed") > 0)
+        warehouse.overwrite_partitions(HISTORY, history.select("*", tag))
     finally:
         checked.unpersist()
 

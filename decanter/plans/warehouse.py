@@ -88,8 +88,18 @@ class Warehouse:
         df.write.insertInto(self.name(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay."""
-        df.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table), overwrite=True)
+        """Replace exactly the partitions present in ``df``; other partitions stay.
+
+        ``insertInto`` takes the overwrite mode from the session, so it is set
+        to dynamic for the duration of the write and then restored.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's content in full with ``df``, atomically for readers."""
