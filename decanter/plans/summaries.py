@@ -277,3 +277,27 @@ def yearly_totals_in_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame
     ensure_utc(spark)
     return A.yearly_store_totals(tables.staging(spark, tables_dir), YEARLY_TABLE_YEARS)
 
+
+
+def store_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store numbers grouped into entities linked by shared normalised names."""
+    from decanter.operators.stores import store_entities
+
+    ensure_utc(spark)
+    return store_entities(tables.staging(spark, tables_dir))
+
+
+def store_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's sales per store from its monthly history in the target."""
+    from decanter.operators.stores import forecast_next_month
+
+    ensure_utc(spark)
+    return forecast_next_month(tables.target(spark, tables_dir))
+
+
+def sales_line_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging lines with abnormal amounts for their store and item."""
+    from decanter.operators.stores import sales_line_anomalies as flag
+
+    ensure_utc(spark)
+    return flag(tables.staging(spark, tables_dir))
