@@ -38,9 +38,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _annotated(lines: DataFrame) -> DataFrame:
-    """Every line with its text fields, first bad column, its text and the verdict.
+    """Every line with its text fields, first bad column, its text and whether it is accepted.
 
-    Header lines (line 1) keep null verdicts, so one pass serves both the
+    Header lines (line 1) keep a null accepted flag, so one pass serves both the
     data lines and the per-file history, which must also see header-only files.
     """
     data = F.col("line_number") > 1
@@ -61,7 +61,7 @@ def _annotated(lines: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their text fields, the first bad column and its text, and the verdict."""
+    """Data lines with their text fields, the first bad column and its text, and whether it is accepted."""
     return _annotated(lines).filter(F.col("line_number") > 1)
 
 

@@ -44,7 +44,7 @@ def read_csv(spark: SparkSession, landing_dir: str, recorded_root: str | None =
 
 
 def copy_into(spark: SparkSession, landing_dir: str, recorded_root: str | None = None) -> DataFrame:
-    """Every data line typed, with its verdict; rejected lines carry null columns."""
+    """Every data line typed, with its accepted flag; rejected lines carry null columns."""
     ensure_utc(spark)
     return I.typed_lines(I.checked_lines(landing.read_lines(spark, landing_dir, recorded_root)))
 

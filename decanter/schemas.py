@@ -2,7 +2,7 @@
 
 Every table is a bag: no column is a key, every column is nullable. Files
 map onto the sales line columns by position, so the order below is part of
-the contract with the producers of the landing files.
+the agreement with the producers of the landing files.
 """
 
 from __future__ import annotations
