@@ -36,7 +36,7 @@ def _relative(path: Column, landing_dir: str) -> Column:
     return F.substring_index(path, root, -1)
 
 
-def _decoded(path: Column) -> Column:
+def decoded_path(path: Column) -> Column:
     """Undo the URI encoding of reported file paths (``%20`` and friends), keeping ``+``."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
@@ -87,7 +87,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
 def scan_with_positions(text: DataFrame, landing_dir: str, recorded_root: str | None) -> DataFrame:
     """Attach file, split start and row id to the rows of a text scan (batch or stream)."""
     return text.select(
-        recorded_path(_decoded(F.col("_metadata.file_path")), landing_dir, recorded_root).alias("file_path"),
+        recorded_path(decoded_path(F.col("_metadata.file_path")), landing_dir, recorded_root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),

@@ -127,7 +127,7 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
 
     def load(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(
-            landing.recorded_path(F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B"))),
+            landing.recorded_path(landing.decoded_path(F.col("_path")),
                                   landing_dir, recorded_root).alias("file_path"),
             F.col("_b").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
