@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm import bpe_codec, exact_dedup, packing, quality_rules, token_counts
+from decanter.llm.sieve import without_ids
 from decanter.sources.tables import read_table
 
 
@@ -56,3 +57,20 @@ def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe_codec.encode_decode(
         read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), digests=True
     )
+
+
+def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """``documents`` without those that the quality rules reject."""
+    verdicts = quality_rules.judge(documents, read_table(spark, tables_dir, "labels"))
+    return without_ids(documents, verdicts.filter("NOT kept").select("doc_id"), "doc_id")
+
+
+def keep_one_of_equal_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """``documents`` with one row of each group of equal texts."""
+    found = exact_dedup.duplicate_groups(documents)
+    return without_ids(documents, found.filter("doc_id <> keep_id").select("doc_id"), "doc_id")
+
+
+def pack_for_training(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """The pieces of ``documents`` in training sequences."""
+    return packing.packed_sequences(documents, vocabulary("byte_bpe_50k.json"))
