@@ -17,8 +17,8 @@ from decanter.sources.tables import read_table
 STAGES = [
     ("quality_rules", queries.keep_good_quality),
     ("exact_dedup", queries.keep_one_of_equal_texts),
-    # ("near_dedup", queries.keep_one_of_similar_texts),
-    # ("repeated_passages", queries.drop_repeated_passages),
+    ("near_dedup", queries.keep_one_of_similar_texts),
+    ("repeated_passages", queries.drop_repeated_passages),
     ("packing", queries.pack_for_training),
 ]
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import bpe_codec, exact_dedup, packing, quality_rules, token_counts
+from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_rules, token_counts
 from decanter.llm.sieve import without_ids
 from decanter.sources.tables import read_table
 
@@ -74,3 +74,33 @@ def keep_one_of_equal_texts(spark: SparkSession, documents: DataFrame, tables_di
 def pack_for_training(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of ``documents`` in training sequences."""
     return packing.packed_sequences(documents, vocabulary("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier document, and the hash of the rest."""
+    left = passages.without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), quality_rules.WHITE_SPACE), "")
+    return left.select("doc_id", "n_removed", words.alias("words")).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
+def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """``documents`` without passages that an earlier one has; one with nothing left goes."""
+    left = passages.without_repeats(documents)
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return left.filter(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among those it is linked with by similar word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def keep_one_of_similar_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """``documents`` with the first one of each group of near duplicates."""
+    found = near_dedup.near_duplicates(documents)
+    return without_ids(documents, found.filter("doc_id <> component_id").select("doc_id"), "doc_id")

@@ -49,7 +49,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of every ``values[start:end]``."""
     powers, inverses = _power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
@@ -96,13 +97,13 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), _span_hashes(_BYTE_VALUES[data], starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), run_hashes(_BYTE_VALUES[data], starts, ends))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` items, one for each possible start."""
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _span_hashes(hashes, starts, starts + size)
+    return run_hashes(hashes, starts, starts + size)
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:
