@@ -22,13 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decanter.llm.sieve import bitmap_of, with_maybe
-from decanter.llm.text import Words, slices, window_hashes, window_starts, words_of
+from decanter.llm.text import Words, mix, slices, window_hashes, window_starts, words_of
 from decanter.session import shared_dir
 
 WINDOW = 50
@@ -64,23 +63,40 @@ def cells(hashes: np.ndarray, buckets: np.ndarray, texts: np.ndarray, ids: np.nd
     return pa.RecordBatch.from_arrays(arrays, ["bucket", "docs", "counts", "hashes"])
 
 
-def chosen_by_document(rows: pd.DataFrame, kind: type, choose: Callable) -> pd.DataFrame:
-    """Brings the cells of a bucket together and returns, per document, the hashes that ``choose`` picks.
+def _opened(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of some cells and the document of each."""
+    packed = [b"".join(rows.column(c).to_pylist()) for c in ("hashes", "docs", "counts")]
+    return np.frombuffer(packed[0], kind), np.repeat(np.frombuffer(packed[1], np.int64), np.frombuffer(packed[2], np.int32))
 
-    ``choose`` gets sorted hashes with their documents and where each run of
-    equal hashes begins.
+
+def _by_document(found: DataFrame, bits: int, kind: type, choose: Callable) -> DataFrame:
+    """Brings the cells of each bucket together, lets ``choose`` pick hashes, and gathers these by document.
+
+    ``choose`` gets sorted hashes with their documents, and returns hashes and
+    whether each is picked. The result has one row per document: ``doc`` and
+    ``found``, its picked hashes. Picked hashes travel in cells as well, by
+    groups of documents.
     """
-    hashes = np.frombuffer(b"".join(rows["hashes"]), kind)
-    docs = np.repeat(np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["counts"]), np.int32))
-    order = np.argsort(hashes, kind="stable")
-    hashes, docs = hashes[order], docs[order]
-    hashes, picked = choose(hashes, docs)
-    hashes, docs = hashes[picked], docs[picked]
-    order = np.argsort(docs, kind="stable")
-    hashes, docs = hashes[order], docs[order]
-    ids, starts = np.unique(docs, return_index=True)
-    own = [np.unique(part).tobytes() for part in np.split(hashes, starts[1:])] if len(ids) else []
-    return pd.DataFrame({"doc": ids, "found": own})
+
+    def pick(rows: pa.Table) -> pa.Table:
+        hashes, docs = _opened(rows, kind)
+        order = np.argsort(hashes, kind="stable")
+        hashes, picked = choose(hashes[order], docs[order])
+        hashes, docs = hashes[picked], docs[order][picked]
+        order = np.argsort(docs, kind="stable")
+        ids, texts = np.unique(docs[order], return_inverse=True)
+        parts = (mix(ids.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+        return pa.Table.from_batches([cells(hashes[order], parts[texts], texts, ids)])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        hashes, docs = _opened(rows, kind)
+        order = np.argsort(docs, kind="stable")
+        ids, starts = np.unique(docs[order], return_index=True)
+        own = [np.unique(part).tobytes() for part in np.split(hashes[order], starts[1:])] if len(ids) else []
+        return pa.table({"doc": pa.array(ids, pa.int64()), "found": pa.array(own, pa.binary())})
+
+    picked = found.groupBy("bucket").applyInArrow(pick, CELLS)
+    return picked.groupBy("bucket").applyInArrow(gather, "doc long, found binary")
 
 
 def _anchors(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +120,7 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
 
 def _held(hashes: np.ndarray, texts: np.ndarray, found: pa.Array, kind: type) -> np.ndarray:
     """True for each hash that is in the packed arrays of its own text."""
-    packed = [b"".join(f or []) for f in found.to_pylist()]
+    packed = [f or b"" for f in found.to_pylist()]
     members = np.frombuffer(b"".join(packed), kind)
     owners = np.repeat(np.arange(len(packed)), [len(p) // members.itemsize for p in packed])
     mixed = lambda values, owner: values.astype(np.uint64) ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -136,16 +152,13 @@ def repeated_windows(documents: DataFrame, id_col: str = "doc_id", text_col: str
             keys = _block_keys(hashes, bits) << np.uint32(1) | is_block.astype(np.uint32)
             yield cells(keys, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, _ids(batch))
 
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        return chosen_by_document(rows, np.uint32, _anchors)
-
-    anchors = texts.mapInArrow(probe, CELLS).groupBy("bucket").applyInPandas(meet, "doc long, found binary").checkpoint()
+    anchors = _by_document(texts.mapInArrow(probe, CELLS), bits, np.uint32, _anchors).checkpoint()
 
     key = F.coalesce("doc", F.lit(int(NO_ID)))
     anchored = (
         with_maybe(texts, bitmap_of(anchors.select("doc")), key).filter("_maybe")
         .select(key.alias("doc"), "text")
-        .join(anchors.groupBy("doc").agg(F.collect_list("found").alias("found")), "doc")
+        .join(anchors, "doc")
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +173,7 @@ def repeated_windows(documents: DataFrame, id_col: str = "doc_id", text_col: str
             hashes, owners = hashes[near], owners[near]
             yield cells(hashes, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, _ids(batch))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return chosen_by_document(rows, np.uint64, _repeated)
-
-    return anchored.mapInArrow(extend, CELLS).groupBy("bucket").applyInPandas(compare, "doc long, found binary")
+    return _by_document(anchored.mapInArrow(extend, CELLS), bits, np.uint64, _repeated)
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -185,7 +195,7 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     untouched = split.filter("NOT _maybe").select("_row", F.lit(0).cast("long").alias("n_removed"))
     touched = (
         split.filter("_maybe")
-        .join(repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("found").alias("found")), "_doc", "left")
+        .join(repeated.withColumnRenamed("doc", "_doc"), "_doc", "left")
         .select("_row", F.col("_row")[text_col].alias("text"), "found")
     )
 

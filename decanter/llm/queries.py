@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_rules, token_counts
+from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_model, quality_rules, token_counts
+from decanter.llm import toxicity as toxicity_model
 from decanter.llm.sieve import without_ids
 from decanter.sources.tables import read_table
 
@@ -104,3 +106,22 @@ def keep_one_of_similar_texts(spark: SparkSession, documents: DataFrame, tables_
     """``documents`` with the first one of each group of near duplicates."""
     found = near_dedup.near_duplicates(documents)
     return without_ids(documents, found.filter("doc_id <> component_id").select("doc_id"), "doc_id")
+
+
+def _scored(spark: SparkSession, tables_dir: str, scores: Callable, folds: int, held_out_fold: int) -> DataFrame:
+    """Scores learned without the labels of one fold of documents, with the fold marked."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held_out_fold
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    return scores(read_table(spark, tables_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out."""
+    return _scored(spark, tables_dir, toxicity_model.toxicity_scores, 5, 0)
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    return _scored(spark, tables_dir, quality_model.quality_scores, 3, 1)

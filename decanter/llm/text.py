@@ -21,6 +21,8 @@ SLICE_BYTES = 4 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space 0, letters, digits and characters outside ASCII 1, marks 2.
+KINDS = np.array([0 if w else 1 if b > 127 or chr(b).isalnum() else 2 for b, w in enumerate(WHITE_SPACE)], np.uint8)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -57,6 +59,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def beginnings(words: Words, size: int) -> np.ndarray:
+    """For every word, the hash of its first ``size`` bytes."""
+    return run_hashes(_BYTE_VALUES[words.data], words.starts, np.minimum(words.ends, words.starts + size))
+
+
 @dataclass
 class Words:
     """The words of a list of texts, in order. ``first[d]:first[d + 1]`` are those of text ``d``."""
@@ -82,16 +89,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` turns A-Z into a-z first."""
+def words_of(column: pa.Array, lower: bool = False, split_marks: bool = False) -> Words:
+    """The words of every text; ``lower`` turns A-Z into a-z first, ``split_marks`` makes runs of marks words of their own."""
     data, bounds = text_bytes(column)
     if lower:
         data = LOWER[data]
-    inside = ~WHITE_SPACE[data]
+    kinds = KINDS[data] if split_marks else (~WHITE_SPACE[data]).view(np.uint8)
+    inside = kinds > 0
     begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    begins[1:] &= kinds[1:] != kinds[:-1]
     finishes = inside.copy()
-    finishes[:-1] &= ~inside[1:]
+    finishes[:-1] &= kinds[:-1] != kinds[1:]
     # Texts touch each other in the buffer: a word at the end of one ends there.
     edges = np.unique(bounds[(bounds > 0) & (bounds < len(data))])
     begins[edges] = inside[edges]
