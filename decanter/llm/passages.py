@@ -69,7 +69,7 @@ def _opened(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed[0], kind), np.repeat(np.frombuffer(packed[1], np.int64), np.frombuffer(packed[2], np.int32))
 
 
-def _by_document(found: DataFrame, bits: int, kind: type, choose: Callable) -> DataFrame:
+def by_document(found: DataFrame, bits: int, kind: type, choose: Callable) -> DataFrame:
     """Brings the cells of each bucket together, lets ``choose`` pick hashes, and gathers these by document.
 
     ``choose`` gets sorted hashes with their documents, and returns hashes and
@@ -114,11 +114,11 @@ def _repeated(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, docs > np.repeat(first, np.diff(starts, append=len(hashes)))
 
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
+def ids_of(batch: pa.RecordBatch) -> np.ndarray:
     return pa.compute.fill_null(batch.column("doc").cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
 
 
-def _held(hashes: np.ndarray, texts: np.ndarray, found: pa.Array, kind: type) -> np.ndarray:
+def held_hashes(hashes: np.ndarray, texts: np.ndarray, found: pa.Array, kind: type) -> np.ndarray:
     """True for each hash that is in the packed arrays of its own text."""
     packed = [f or b"" for f in found.to_pylist()]
     members = np.frombuffer(b"".join(packed), kind)
@@ -150,9 +150,9 @@ def repeated_windows(documents: DataFrame, id_col: str = "doc_id", text_col: str
             hashes, owners, starts = _windows(words, block)
             is_block = (starts - words.first[owners]) % block == 0
             keys = _block_keys(hashes, bits) << np.uint32(1) | is_block.astype(np.uint32)
-            yield cells(keys, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, _ids(batch))
+            yield cells(keys, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, ids_of(batch))
 
-    anchors = _by_document(texts.mapInArrow(probe, CELLS), bits, np.uint32, _anchors).checkpoint()
+    anchors = by_document(texts.mapInArrow(probe, CELLS), bits, np.uint32, _anchors).checkpoint()
 
     key = F.coalesce("doc", F.lit(int(NO_ID)))
     anchored = (
@@ -166,14 +166,14 @@ def repeated_windows(documents: DataFrame, id_col: str = "doc_id", text_col: str
             words = words_of(batch.column("text"))
             hashes, owners, starts = _windows(words, block)
             held = np.zeros(len(words.hashes) + window, np.int64)
-            held[starts] = _held(_block_keys(hashes, bits), owners, batch.column("found"), np.uint32)
+            held[starts] = held_hashes(_block_keys(hashes, bits), owners, batch.column("found"), np.uint32)
             before = np.concatenate([[0], np.cumsum(held)])
             hashes, owners, starts = _windows(words, window)
             near = before[starts + window - block + 1] > before[starts]
             hashes, owners = hashes[near], owners[near]
-            yield cells(hashes, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, _ids(batch))
+            yield cells(hashes, (hashes >> np.uint64(64 - bits)).astype(np.int64), owners, ids_of(batch))
 
-    return _by_document(anchored.mapInArrow(extend, CELLS), bits, np.uint64, _repeated)
+    return by_document(anchored.mapInArrow(extend, CELLS), bits, np.uint64, _repeated)
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -203,7 +203,7 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             hashes, owners, starts = _windows(words, window)
-            starts = starts[_held(hashes, owners, batch.column("found"), np.uint64)]
+            starts = starts[held_hashes(hashes, owners, batch.column("found"), np.uint64)]
             depth = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(depth, starts, 1)
             np.add.at(depth, starts + window, -1)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_model, quality_rules, token_counts
+from decanter.llm import repeated_bytes
 from decanter.llm import toxicity as toxicity_model
 from decanter.llm.sieve import without_ids
 from decanter.sources.tables import read_table
@@ -125,3 +126,9 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out."""
     return _scored(spark, tables_dir, quality_model.quality_scores, 3, 1)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, how many lie in strings found elsewhere too, and the hash of the rest."""
+    left = repeated_bytes.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -37,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -61,7 +61,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def beginnings(words: Words, size: int) -> np.ndarray:
     """For every word, the hash of its first ``size`` bytes."""
-    return run_hashes(_BYTE_VALUES[words.data], words.starts, np.minimum(words.ends, words.starts + size))
+    return run_hashes(BYTE_VALUES[words.data], words.starts, np.minimum(words.ends, words.starts + size))
 
 
 @dataclass
@@ -105,7 +105,7 @@ def words_of(column: pa.Array, lower: bool = False, split_marks: bool = False) -
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), run_hashes(_BYTE_VALUES[data], starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), run_hashes(BYTE_VALUES[data], starts, ends))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
