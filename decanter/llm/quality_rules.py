@@ -138,15 +138,18 @@ def _gain(bad: float, good: float, all_bad: float, all_good: float) -> float:
     return bad * (math.log2(bad / (bad + good)) - math.log2(all_bad / (all_bad + all_good)))
 
 
+def _with_bins(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
+    """``rows`` with the bin of each measure, the number of thresholds that it reaches, in ``_bins``."""
+    reached = lambda m, cuts: F.size(F.filter(F.array(*map(F.lit, cuts)), lambda t: F.col(m) >= t))
+    bins = [F.struct(F.lit(m).alias("measure"), reached(m, cuts).alias("bin")) for m, cuts in thresholds.items()]
+    return rows.withColumn("_bins", F.array(*bins))
+
+
 def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> tuple[float, Condition | None]:
     """The condition with the most gain on ``rows``, from counts per measure and bin."""
-    bins = [
-        F.struct(F.lit(m).alias("measure"), sum((F.col(m) >= t).cast("int") for t in cuts).alias("bin"))
-        for m, cuts in thresholds.items()
-    ]
     counts: dict[tuple[str, int], tuple[int, int]] = {
         (r["measure"], r["bin"]): (r["bad"], r["good"])
-        for r in rows.select("_bad", F.explode(F.array(*bins)).alias("_cell"))
+        for r in rows.select("_bad", F.explode("_bins").alias("_cell"))
         .groupBy("_cell.measure", "_cell.bin")
         .agg(F.sum("_bad").alias("bad"), F.sum(1 - F.col("_bad")).alias("good"))
         .collect()
@@ -207,7 +210,7 @@ def learn_rules(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     thresholds = {m: sorted({float(v) for r in found for v in r[m]}) for m in MEASURES}
 
     rules: list[Rule] = []
-    left = rows
+    left = _with_bins(rows, thresholds).checkpoint()
     while len(rules) < MAX_RULES:
         rule: Rule = ()
         grow = left.filter("NOT _prune")
