@@ -84,13 +84,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def line_text(value: Column) -> Column:
+    """A line without the carriage return before its newline; one inside the line is part of it."""
+    return F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
+
+
 def scan_with_positions(text: DataFrame, landing_dir: str, recorded_root: str | None) -> DataFrame:
     """Attach file, split start and row id to the rows of a text scan (batch or stream)."""
     return text.select(
         recorded_path(decoded_path(F.col("_metadata.file_path")), landing_dir, recorded_root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
+        line_text(F.col("value")).alias("line"),
     )
 
 
@@ -101,6 +106,6 @@ def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None
     ``files`` restricts the read to those paths (as found by ``list_files``
     before any renaming, i.e. under ``landing_dir``).
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     text = reader.text(files) if files is not None else reader.text(landing_dir)
     return number_lines(scan_with_positions(text, landing_dir, recorded_root))

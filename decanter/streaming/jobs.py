@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from decanter.functions.columns import current_time
 from decanter.operators import analytics as A
@@ -43,6 +44,11 @@ def file_glob(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files that takes every file, however old its modification time is."""
+    return spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
+
+
 def _drain(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -53,7 +59,7 @@ def _drain(writer, checkpoint: str) -> None:
 
 def consume_changes(spark: SparkSession, changes_path: str, out_path: str, checkpoint: str) -> None:
     """Append the sales columns of every new change row to the consume table at ``out_path``."""
-    stream = spark.readStream.schema(_changes_schema(spark, changes_path)).parquet(changes_path)
+    stream = _file_stream(spark).schema(_changes_schema(spark, changes_path)).parquet(changes_path)
     _drain(C.change_data(stream).writeStream.format("parquet").option("path", out_path), checkpoint)
 
 
@@ -82,7 +88,7 @@ def running_annual_sales(spark: SparkSession, staging_path: str, wh: Warehouse,
     each batch the complete result replaces the summary table. Restarting on
     the checkpoint resumes the state, so no row is counted twice.
     """
-    reader = spark.readStream.schema(STAGING_SCHEMA)
+    reader = _file_stream(spark).schema(STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     summary = A.annual_store_sales(reader.parquet(staging_path))
@@ -118,11 +124,11 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
     """
     IJ._ensure_tables(wh)
     text = (
-        spark.readStream.format("text")
+        _file_stream(spark).format("text")
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", NO_AGE_LIMIT)
+        .option("lineSep", "\n")
         .load(landing_dir)
-        .select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_b"))
+        .select(landing.line_text(F.col("value")).alias("value"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_b"))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -152,7 +158,7 @@ def gated_refresh(spark: SparkSession, changes_path: str, staging: DataFrame, hi
     change data goes to the consume table, the insert count to the run log,
     and the status digest is replaced. With no pending changes no batch runs.
     """
-    stream = spark.readStream.schema(_changes_schema(spark, changes_path)).parquet(changes_path)
+    stream = _file_stream(spark).schema(_changes_schema(spark, changes_path)).parquet(changes_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         run = int(batch_id) + 1
