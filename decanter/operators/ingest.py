@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _annotated(lines: DataFrame) -> DataFrame:
+def annotated_lines(lines: DataFrame) -> DataFrame:
     """Every line with its text fields, first bad column, its text and whether it is accepted.
 
     Header lines (line 1) keep a null accepted flag, so one pass serves both the
@@ -62,7 +62,12 @@ def _annotated(lines: DataFrame) -> DataFrame:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their text fields, the first bad column and its text, and whether it is accepted."""
-    return _annotated(lines).filter(F.col("line_number") > 1)
+    return data_lines(annotated_lines(lines))
+
+
+def data_lines(annotated: DataFrame) -> DataFrame:
+    """Annotated lines without the header of each file."""
+    return annotated.filter(F.col("line_number") > 1)
 
 
 def typed_lines(checked: DataFrame) -> DataFrame:
@@ -100,14 +105,13 @@ def reject_reasons(checked: DataFrame) -> DataFrame:
     )
 
 
-def load_history(lines: DataFrame, load_time: Column) -> DataFrame:
+def load_history(annotated: DataFrame, load_time: Column) -> DataFrame:
     """One load outcome per file that has at least one line (header-only files included).
 
     Status is ``Loaded`` when no line is rejected, ``Load failed`` when every
     one of at least one data line is rejected, else ``Partially loaded``. The
     first error is ``column: value`` of the first rejected line.
     """
-    annotated = _annotated(lines)
     per_file = annotated.groupBy(F.col("source_file").alias("file_path")).agg(
         F.count_if(F.col("line_number") > 1).alias("rows_parsed"),
         F.count_if(F.col("accepted")).alias("rows_loaded"),

@@ -7,13 +7,10 @@ The merge follows SQL ``MERGE ... WHEN NOT MATCHED THEN INSERT`` on the key:
   deduplicated silently;
 * target rows are never changed by the insert-only merge.
 
-Plan shape. Null keys never match, so null-key rows skip the join entirely and
-are unioned back; this also keeps them from piling into the single shuffle
-partition that the null hash would send them to. The target side is reduced
-to its distinct keys with a map-side partial aggregate before the shuffle, so
-a key repeated many times in the target costs one row per partition. The
-anti join then runs as a sort-merge (or adaptive shuffled-hash) join on the
-key, and adaptive execution splits a skewed staging key across tasks.
+Plan shape. One scan of the source is anti-joined with the bare key column of
+the target. An anti join keeps null keys by itself, and adaptive execution
+splits a key that holds a large share of the source over several tasks. It
+could not do that if the target's keys were made distinct first.
 """
 
 from __future__ import annotations
@@ -33,10 +30,7 @@ def _as_of(as_of: dt.datetime | str | None) -> Column:
 
 def merge_insert_new(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The source rows a merge inserts, as a multiset of the 24 sales columns."""
-    src = source.select(*SALES_COLUMNS)
-    target_keys = target.select(key).filter(F.col(key).isNotNull()).distinct()
-    keyed = src.filter(F.col(key).isNotNull()).join(target_keys, key, "left_anti")
-    return keyed.unionByName(src.filter(F.col(key).isNull()))
+    return source.select(*SALES_COLUMNS).join(target.select(key), key, "left_anti").select(*SALES_COLUMNS)
 
 
 def merge_row_count(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -85,8 +79,11 @@ def merge_update_matched(target: DataFrame, staging: DataFrame, as_of=None, key:
     inserted. Several target rows with one key are all updated.
     """
     t = _as_of(as_of)
-    updates = latest_per_key(staging, key).select(key, F.col("store_name").alias("_new_name"),
-                                                  F.lit(True).alias("_matched"))
+    latest = F.max(F.struct("loaded_at", "store_name"))["store_name"]
+    updates = (
+        staging.filter(F.col(key).isNotNull()).groupBy(key)
+        .agg(latest.alias("_new_name")).withColumn("_matched", F.lit(True))
+    )
     keyed = target.filter(F.col(key).isNotNull()).join(updates, key, "left")
     updated = keyed.select(
         *[

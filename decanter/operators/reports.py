@@ -120,10 +120,12 @@ def reloaded_files(history: DataFrame) -> DataFrame:
 def ingest_backlog(files: DataFrame, history: DataFrame) -> DataFrame:
     """Listed non-empty files never loaded: count, bytes, and the latest load time.
 
-    The pending files and the log are stacked and aggregated once, so the two
+    The log names files by ``file_path``, or, where it has no such column, by
+    full paths in ``file_name``. The pending files and the log are stacked and aggregated once, so the two
     one-row answers come out of a single aggregate instead of a join.
     """
-    logged = history.select(F.col("file_name").alias("file_path")).filter(F.col("file_path").isNotNull()).distinct()
+    named = "file_path" if "file_path" in history.columns else "file_name"
+    logged = history.select(F.col(named).alias("file_path")).filter(F.col("file_path").isNotNull()).distinct()
     pending = files.filter(F.col("size_bytes") > 0).join(logged, "file_path", "left_anti")
     stacked = pending.select(F.col("size_bytes"), F.lit(None).cast("timestamp").alias("t")).unionByName(
         history.select(F.lit(None).cast("long").alias("size_bytes"), F.col("last_load_time").alias("t"))

@@ -1,19 +1,13 @@
-"""Batch ingest of a landing folder of CSV files into the typed staging table.
-
-One batch load:
-
-1. lists the landing folder and keeps the files the load history has never
-   seen (a file is known by its recorded path; a run that meets no new files
-   changes nothing);
-2. reads only those files, numbering their lines;
-3. checks every data line once, and from that one pass appends accepted lines
-   to staging, rejected lines to the quarantine table, and one outcome per
-   non-empty file to the load history.
-
-The three writes go to partitions named by the run id with dynamic partition
-overwrite, so rerunning a failed run with the same id rewrites its own
-partitions instead of duplicating rows. The history is written last: a file
-counts as loaded only once its outcome is recorded.
+"""Reading, checking and recording the CSV files of a landing folder.
+
+Every data line is checked once. From that one pass, accepted lines go to the
+staging table, rejected lines to the quarantine table, and one outcome per file
+to the load history. :mod:`decanter.streaming.jobs` finds the new files.
+
+The three writes go to partitions named by the load with dynamic partition
+overwrite, so a repeated load rewrites its own partitions instead of
+duplicating rows. The history is written last: a file counts as loaded only
+once its outcome is recorded.
 """
 
 from __future__ import annotations
@@ -21,8 +15,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from decanter.functions.columns import current_time
 from decanter.operators import ingest as I
@@ -35,6 +30,8 @@ STAGING = "staging"
 QUARANTINE = "quarantine"
 HISTORY = "load_history"
 RUN = "load_run"
+#: The load number of rows that no load wrote.
+BY_HAND = 0
 
 
 def read_csv(spark: SparkSession, landing_dir: str, recorded_root: str | None = None) -> DataFrame:
@@ -71,10 +68,9 @@ def quarantine_bad_lines(spark: SparkSession, landing_dir: str, warehouse: Wareh
     """Write every rejected line, with its reason, to the quarantine table and return the table."""
     ensure_utc(spark)
     rejects = I.rejected_lines(I.checked_lines(landing.read_lines(spark, landing_dir, recorded_root)))
-    if not warehouse.exists(QUARANTINE):
-        warehouse.create_empty(QUARANTINE, QUARANTINE_SCHEMA)
-    warehouse.append(QUARANTINE, rejects)
-    return warehouse.read(QUARANTINE)
+    ensure_tables(warehouse)
+    warehouse.append(QUARANTINE, rejects.withColumn(RUN, F.lit(BY_HAND)))
+    return warehouse.read(QUARANTINE).drop(RUN)
 
 
 def record_load_history(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
@@ -82,70 +78,51 @@ def record_load_history(spark: SparkSession, landing_dir: str, warehouse: Wareho
                         recorded_root: str | None = None) -> DataFrame:
     """Append one load outcome per non-empty landing file to the history table and return the table."""
     ensure_utc(spark)
-    history = I.load_history(landing.read_lines(spark, landing_dir, recorded_root), current_time(load_time))
-    if not warehouse.exists(HISTORY):
-        warehouse.create_empty(HISTORY, LOAD_HISTORY_SCHEMA)
-    warehouse.append(HISTORY, history)
-    return warehouse.read(HISTORY)
-
+    lines = I.annotated_lines(landing.read_lines(spark, landing_dir, recorded_root))
+    ensure_tables(warehouse)
+    warehouse.append(HISTORY, I.load_history(lines, current_time(load_time)).withColumn(RUN, F.lit(BY_HAND)))
+    return warehouse.read(HISTORY).drop(RUN)
 
-def _ensure_tables(warehouse: Warehouse) -> None:
-    from pyspark.sql import types as T
 
+def ensure_tables(warehouse: Warehouse) -> None:
+    """Create the staging, quarantine and history tables that do not exist yet."""
     run = T.StructField(RUN, T.LongType(), True)
     staging = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_number", T.LongType())]
-                           + SALES_SCHEMA.fields + [run])
+                           + SALES_SCHEMA.fields + [T.StructField("loaded_at", T.TimestampType()), run])
     for name, schema in [(STAGING, staging), (QUARANTINE, T.StructType(QUARANTINE_SCHEMA.fields + [run])),
                          (HISTORY, T.StructType(LOAD_HISTORY_SCHEMA.fields + [run]))]:
         if not warehouse.exists(name):
             warehouse.create_empty(name, schema, partition_by=[RUN])
 
 
-def new_files(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-              recorded_root: str | None = None) -> DataFrame:
-    """Listed files whose recorded path the load history has never seen: (read_path, path)."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
-    listed = listing.select(
-        F.col("path").alias("read_path"),
-        landing.recorded_path(F.col("path"), landing_dir, recorded_root).alias("path"),
-    )
-    seen = warehouse.read(HISTORY).select(F.col("file_path").alias("path"))
-    return listed.join(seen, "path", "left_anti")
-
-
-def load_batch(spark: SparkSession, landing_dir: str, warehouse: Warehouse, run_id: int,
-               load_time: dt.datetime | str | None = None, recorded_root: str | None = None) -> int:
-    """Load every new file of the landing folder; returns how many files were loaded."""
-    ensure_utc(spark)
-    _ensure_tables(warehouse)
-    paths = [r["read_path"] for r in new_files(spark, landing_dir, warehouse, recorded_root).collect()]
-    if not paths:
-        return 0
-    lines = landing.read_lines(spark, landing_dir, recorded_root, files=paths)
-    write_batch(warehouse, lines, run_id, current_time(load_time))
-    return len(paths)
+def lines_of_new_files(warehouse: Warehouse, raw: DataFrame, run_id: int) -> DataFrame:
+    """The lines whose file no other load has recorded."""
+    others = warehouse.read(HISTORY).filter(F.col(RUN) != run_id).select("file_path")
+    return raw.join(others, "file_path", "left_anti")
 
 
-def write_batch(warehouse: Warehouse, lines: DataFrame, run_id: int, load_time,
-                data_files_only: bool = False) -> None:
+def write_load(warehouse: Warehouse, lines: DataFrame, run_id: int, load_time: Column,
+               data_files_only: bool = False) -> None:
     """Check the lines once and write staging, quarantine and history partitions for ``run_id``.
 
     With ``data_files_only`` a file with no data line (header only) gets no
-    history row, as in the standing load, where such a file stays pending.
+    history row and stays pending.
     """
-    checked = I.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = I.annotated_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tag = F.lit(int(run_id)).cast("long").alias(RUN)
-        warehouse.overwrite_partitions(STAGING, I.accepted_lines(checked).select("*", tag))
+        checked = I.data_lines(annotated)
+        loaded_at = load_time.cast("timestamp").alias("loaded_at")
+        warehouse.overwrite_partitions(STAGING, I.accepted_lines(checked).select("*", loaded_at, tag))
         warehouse.overwrite_partitions(QUARANTINE, I.rejected_lines(checked).select("*", tag))
-        history = I.load_history(lines, load_time)
+        history = I.load_history(annotated, load_time)
         if data_files_only:
             history = history.filter(F.col("rows_parsed") > 0)
         warehouse.overwrite_partitions(HISTORY, history.select("*", tag))
     finally:
-        checked.unpersist()
+        annotated.unpersist()
 
 
 def staging_rows(warehouse: Warehouse) -> DataFrame:
     """The staging table's rows: source_file, line_number and the 24 typed sales columns."""
-    return warehouse.read(STAGING).drop(RUN)
+    return warehouse.read(STAGING).drop("loaded_at", RUN)

@@ -17,6 +17,7 @@ from decanter.functions.columns import add_days, format_load_time
 from decanter.plans.lookups import BUSIEST_STORE_SQL, busiest_store_name
 from decanter.schemas import SALES_COLUMNS
 from decanter.session import ensure_utc
+from decanter.plans.warehouse import Warehouse
 from decanter.sources import tables
 
 # The run time the jobs use unless told otherwise: just after the last load day.
@@ -220,9 +221,10 @@ RUN_DIGEST_SQL = _digest_sql("SELECT NULL")
 
 
 def status_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The merge's insert count and the last day's file lists as one table."""
+    """Writes the merge's insert count and the last day's file lists to one digest table, and returns it."""
     ensure_utc(spark)
-    return R.run_digest(merge_row_count(spark, tables_dir), tables.copy_history(spark, tables_dir), as_of)
+    digest = R.run_digest(merge_row_count(spark, tables_dir), tables.copy_history(spark, tables_dir), as_of)
+    return Warehouse.fresh(spark, "status-report").replace("status_digest", digest)
 
 
 STATUS_REPORT_SQL = _digest_sql(f"SELECT count(*) FROM ({INSERTED_ROWS_SQL})")

@@ -4,8 +4,8 @@ Writes go through :class:`decanter.plans.warehouse.Warehouse`. The merge
 refresh appends only the rows it inserts: the target table is partitioned by
 the merge run that inserted each row, so a run writes one new partition
 instead of rewriting the target, and a replayed run overwrites its own
-partition. Each run anti-joins only against rows of earlier runs, so a
-replay sees the same target as the original and inserts the same rows.
+partition. Each run anti-joins against the rows of all other runs, whatever
+their numbers, so a replay inserts the same rows as the original.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from decanter.operators import merge as M
 from decanter.plans.summaries import REPORT_YEAR, YEARLY_TABLE_YEARS
 from decanter.plans.warehouse import TableExistsError, Warehouse
 from decanter.schemas import KEY, RUN_LOG_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, TARGET_COLUMNS
-from decanter.session import ensure_utc, shared_dir
+from decanter.session import ensure_utc
 from decanter.sources import tables
 
 TARGET = "target"
@@ -32,6 +32,7 @@ SUMMARY = "annual_summary"
 CONSUMED = "consumed_changes"
 RUN_LOG = "run_log"
 MERGE_RUN = "merge_run"
+LOAD_RUN = "load_run"
 BATCH = "batch_id"
 
 
@@ -154,19 +155,13 @@ def target_rows(wh: Warehouse) -> DataFrame:
 def refresh_target(wh: Warehouse, staging: DataFrame, run_id: int, as_of: dt.datetime | str | None = None) -> int:
     """Merge staging into the target as run ``run_id``; log and return the insert count.
 
-    The inserted rows are checkpointed to the shared folder before they are
-    written: the write then reads the checkpoint, not the target it appends
-    to, and the count comes from the same rows that were written.
+    Run numbers name partitions and may come in any order. The count is that
+    of the partition written, which Parquet keeps in its footers.
     """
-    shared_dir(wh.spark)
-    earlier = wh.read(TARGET).filter(F.col(MERGE_RUN) < F.lit(int(run_id)))
-    inserted = (
-        M.merge_audit_columns(staging, earlier, as_of)
-        .withColumn(MERGE_RUN, F.lit(int(run_id)).cast("long"))
-        .checkpoint(eager=True)
-    )
-    count = inserted.count()
-    wh.overwrite_partitions(TARGET, inserted)
+    run = F.lit(int(run_id)).cast("long")
+    others = wh.read(TARGET).filter(F.col(MERGE_RUN) != run)
+    wh.overwrite_partitions(TARGET, M.merge_audit_columns(staging, others, as_of).withColumn(MERGE_RUN, run))
+    count = wh.read(TARGET).filter(F.col(MERGE_RUN) == run).count()
     log_run(wh, run_id, count)
     return count
 
@@ -188,7 +183,7 @@ def upsert_target(wh: Warehouse, staging: DataFrame, as_of=None) -> DataFrame:
     """Replace the target with its upsert: matched keys renamed and stamped, the rest inserted."""
     current = wh.read(TARGET)
     upserted = M.target_upsert(current, staging, as_of).withColumn(MERGE_RUN, F.lit(0).cast("long"))
-    return wh.replace(TARGET, upserted.checkpoint(eager=True), partition_by=[MERGE_RUN])
+    return wh.replace(TARGET, upserted, partition_by=[MERGE_RUN])
 
 
 def purge_key(wh: Warehouse, key_value: str, table_names: tuple[str, ...] = (TARGET, STAGING)) -> None:
@@ -199,9 +194,8 @@ def purge_key(wh: Warehouse, key_value: str, table_names: tuple[str, ...] = (TAR
     """
     for name in table_names:
         current = wh.read(name)
-        parts = [MERGE_RUN] if MERGE_RUN in current.columns else None
-        kept = M.purge_key(current, key_value, KEY).checkpoint(eager=True)
-        wh.replace(name, kept, partition_by=parts)
+        parts = [c for c in (MERGE_RUN, LOAD_RUN) if c in current.columns]
+        wh.replace(name, M.purge_key(current, key_value, KEY), partition_by=parts)
 
 
 # ---------------------------------------------------------------- fan-out of one change batch
@@ -214,15 +208,11 @@ def fan_out_batch(batch: DataFrame, batch_id: int, wh: Warehouse, target: DataFr
     written to the consume table's ``batch_id`` partition with dynamic
     overwrite, so replaying a batch id writes nothing twice.
     """
-    batch = batch.persist()
-    try:
-        replace_annual_summary(wh, target)
-        if not wh.exists(CONSUMED):
-            wh.create_empty(CONSUMED, T.StructType(SALES_SCHEMA.fields + [T.StructField(BATCH, T.LongType())]),
-                            partition_by=[BATCH])
-        wh.overwrite_partitions(CONSUMED, C.change_data(batch).withColumn(BATCH, F.lit(int(batch_id)).cast("long")))
-    finally:
-        batch.unpersist()
+    replace_annual_summary(wh, target)
+    if not wh.exists(CONSUMED):
+        wh.create_empty(CONSUMED, T.StructType(SALES_SCHEMA.fields + [T.StructField(BATCH, T.LongType())]),
+                        partition_by=[BATCH])
+    wh.overwrite_partitions(CONSUMED, C.change_data(batch).withColumn(BATCH, F.lit(int(batch_id)).cast("long")))
 
 
 def consumed_rows(wh: Warehouse) -> DataFrame:

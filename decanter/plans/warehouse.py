@@ -15,14 +15,22 @@ onto what plain Spark offers:
   folder stays readable for queries already running.
 
 All tables are external (they carry an explicit path), so replacing one never
-deletes the files a concurrent reader may be scanning.
+deletes the files a concurrent reader may be scanning. Partitions are found from
+the folders of the current version, not from entries in the catalog, so that
+repointing a table moves all its partitions in the same statement.
+
+The folder also lists the versions of its tables. Where the session catalog does
+not outlive the process, a new process finds the tables again from that list.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -33,14 +41,29 @@ class TableExistsError(RuntimeError):
     """Raised when a create would overwrite an existing table or partition."""
 
 
+VERSIONS = "name string, path string, columns string, partitions string, saved_at timestamp"
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the duration of a statement."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 class Warehouse:
-    """A catalog database whose tables live under ``root``."""
+    """A catalog database whose tables live under ``root``; the same folder always gets the same database."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"decanter_{uuid.uuid4().hex[:12]}"
+        self.database = database or f"decanter_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+        self._find_tables()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -65,19 +88,46 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
+    def _find_tables(self) -> None:
+        """Register the latest version of every table that the folder lists and the catalog lacks."""
+        try:
+            versions = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        latest = Window.partitionBy("name").orderBy(F.col("saved_at").desc())
+        for row in versions.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").collect():
+            if not self.exists(row["name"]):
+                partitions = f"PARTITIONED BY ({row['partitions']})" if row["partitions"] else ""
+                with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+                    self.spark.sql(
+                        f"CREATE TABLE {self.name(row['name'])} ({row['columns']}) USING parquet {partitions} "
+                        f"LOCATION '{row['path']}'"
+                    )
+
+    def _list_version(self, table: str, path: str, partition_by: list[str] | None) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(table).schema)
+        partitions = ", ".join(f"`{c}`" for c in partition_by or [])
+        row = self.spark.range(1).select(
+            F.lit(table).alias("name"), F.lit(path).alias("path"), F.lit(columns).alias("columns"),
+            F.lit(partitions).alias("partitions"), F.current_timestamp().alias("saved_at"),
+        )
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+
     # ------------------------------------------------------------- writes
 
     def create(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Save ``df`` as a new table; an existing table is an error and stays unchanged."""
         if self.exists(table):
             raise TableExistsError(f"table {self.name(table)} already exists")
-        writer = df.write.format("parquet").option("path", self._version_path(table))
+        path = self._version_path(table)
+        writer = df.write.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        try:
+        with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
             writer.saveAsTable(self.name(table))
-        except AnalysisException as err:
-            raise TableExistsError(str(err)) from err
+        self._list_version(table, path, partition_by)
         return self.read(table)
 
     def create_empty(self, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
@@ -86,23 +136,24 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows by column position, keeping duplicates."""
         df.write.insertInto(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; other partitions stay.
 
         ``insertInto`` takes the overwrite mode from the session, so it is set
-        to dynamic for the duration of the write and then restored.
+        to dynamic for the duration of the write and then restored. The rows of
+        a streaming batch belong to a session of their own.
         """
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
+        with setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             df.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
+        self.spark.catalog.refreshTable(self.name(table))
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table's content in full with ``df``, atomically for readers."""
+        """Replace the table's content in full with ``df``, atomically for readers.
+
+        ``df`` may read the table itself: the new version goes to a folder of its own.
+        """
         if not self.exists(table):
             return self.create(table, df, partition_by)
         path = self._version_path(table)
@@ -111,12 +162,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
-        if partition_by:
-            try:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-            except AnalysisException:
-                pass
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        self._list_version(table, path, partition_by)
         return self.read(table)
 
     def partitions(self, table: str, column: str) -> DataFrame:

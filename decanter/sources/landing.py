@@ -10,11 +10,11 @@ are rebuilt without a shuffle:
    window over the splits of each file (one row per split) turns counts into
    the number of lines before the split;
 3. each line's number is that offset plus its distance from the split's first
-   row id. The split table is broadcast: it has one row per file split, so
-   its size is bounded by the number of files and blocks, not by the lines.
+   row id. The split table has one row per file split; Spark broadcasts it
+   only while it is small.
 
-Carriage returns before a newline are part of the line break, as the text
-source treats ``\\r\\n``, ``\\r`` and ``\\n`` alike.
+Only a newline ends a line. A carriage return before it is part of the line
+break; one elsewhere is part of the line.
 
 Files can be read through a mirror or mount but recorded under their
 canonical location: ``recorded_root`` replaces the landing folder's own
@@ -77,7 +77,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     offsets = splits.select(
         "file_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["file_path", "_block"]).select(
+    return raw.join(offsets, ["file_path", "_block"]).select(
         "file_path",
         (F.col("_offset") + (F.col("_row") - F.col("_first")) + F.lit(1)).cast("long").alias("line_number"),
         "line",
@@ -99,13 +99,7 @@ def scan_with_positions(text: DataFrame, landing_dir: str, recorded_root: str |
     )
 
 
-def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None,
-               files: list[str] | None = None) -> DataFrame:
-    """Every physical line under ``landing_dir`` as (file_path, line_number, line).
-
-    ``files`` restricts the read to those paths (as found by ``list_files``
-    before any renaming, i.e. under ``landing_dir``).
-    """
-    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-    text = reader.text(files) if files is not None else reader.text(landing_dir)
+def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None) -> DataFrame:
+    """Every physical line under ``landing_dir`` as (file_path, line_number, line)."""
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(landing_dir)
     return number_lines(scan_with_positions(text, landing_dir, recorded_root))

@@ -4,9 +4,9 @@ Progress lives in a checkpoint under the shared folder, so a stopped job
 restarts where it left off, and every sink is idempotent per micro-batch:
 ``foreachBatch`` writers overwrite the partition named by the batch id, and
 the Parquet file sink commits through its own log. A replayed batch
-therefore writes nothing twice. Jobs run with ``availableNow``: each run
-drains what has arrived and stops; a run that finds nothing new runs no
-batch at all. A standing deployment uses a processing-time trigger instead.
+therefore writes nothing twice. By default a job takes what has arrived and
+stops; a run that finds nothing new runs no batch at all. With ``every``, such
+as ``"3 minutes"``, it stands instead and looks for new files at that interval.
 
 No watermark is set anywhere: a late sale line still counts, because the
 summaries are rebuilt or kept as running totals rather than closed windows.
@@ -15,10 +15,11 @@ summaries are rebuilt or kept as running totals rather than closed windows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from decanter.functions.columns import current_time
 from decanter.operators import analytics as A
@@ -49,18 +50,34 @@ def _file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
 
 
-def _drain(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
+
+
+def run_number(spark: SparkSession, batch_id: int) -> int:
+    """A number for the current batch of a stream, to be called while the batch runs.
+
+    It stays the same when the batch is repeated. It is made from the id that
+    the stream keeps in its checkpoint, so no two streams share numbers, and
+    numbers below 2**24 stay free for runs started by hand.
+    """
+    stream = uuid.UUID(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    return (1 + stream.int % 2**38 << 24) + int(batch_id)
 
 
 # ---------------------------------------------------------------- consume pending changes
 
 
-def consume_changes(spark: SparkSession, changes_path: str, out_path: str, checkpoint: str) -> None:
+def consume_changes(spark: SparkSession, changes_path: str, out_path: str, checkpoint: str,
+                    every: str | None = None) -> StreamingQuery:
     """Append the sales columns of every new change row to the consume table at ``out_path``."""
     stream = _file_stream(spark).schema(_changes_schema(spark, changes_path)).parquet(changes_path)
-    _drain(C.change_data(stream).writeStream.format("parquet").option("path", out_path), checkpoint)
+    return _start(C.change_data(stream).writeStream.format("parquet").option("path", out_path), checkpoint, every)
 
 
 def _changes_schema(spark: SparkSession, changes_path: str):
@@ -81,7 +98,7 @@ def consume_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_annual_sales(spark: SparkSession, staging_path: str, wh: Warehouse, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
     """Keep the annual summary current as staging files stream in.
 
     A streaming aggregation keeps the running sums in the state store; after
@@ -96,7 +113,7 @@ def running_annual_sales(spark: SparkSession, staging_path: str, wh: Warehouse,
     def publish(batch: DataFrame, batch_id: int) -> None:
         wh.replace(TJ.SUMMARY, batch)
 
-    _drain(summary.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _start(summary.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)
 
 
 def running_annual_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,48 +129,65 @@ def running_annual_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
-                recorded_root: str | None = None, load_time: dt.datetime | str | None = None) -> None:
-    """Load each file arriving in the landing folder into staging, once.
+                recorded_root: str | None = None, load_time: dt.datetime | str | None = None,
+                every: str | None = None, data_files_only: bool = True) -> StreamingQuery:
+    """Load each file arriving in the landing folder into the staging table of ``wh``, once.
 
     The file source remembers every path it has seen in its checkpoint, so a
     rewritten path is not reloaded and a restart skips loaded files; there is
-    no age limit, so a file with an old modification time still loads. Each
-    micro-batch is checked once and written to staging, quarantine and
-    history partitions named by the batch id. Files with only a header add no
-    history row and remain in the backlog, as no data line of theirs arrived.
+    no age limit, so a file with an old modification time still loads. Files
+    that another load has recorded in the history are left out, so several
+    loads may share a warehouse if they run one after another. By default, files with
+    only a header add no history row and remain in the backlog, as no data line
+    of theirs arrived.
     """
-    IJ._ensure_tables(wh)
+    IJ.ensure_tables(wh)
     text = (
         _file_stream(spark).format("text")
         .option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .load(landing_dir)
-        .select(landing.line_text(F.col("value")).alias("value"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_b"))
+        .select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        run = run_number(spark, batch_id)
         raw = batch.select(
-            landing.recorded_path(landing.decoded_path(F.col("_path")),
-                                  landing_dir, recorded_root).alias("file_path"),
-            F.col("_b").alias("_block"),
+            landing.recorded_path(landing.decoded_path(F.col("_path")), landing_dir, recorded_root).alias("file_path"),
+            "_block",
             F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line"),
+            landing.line_text(F.col("value")).alias("line"),
         )
-        lines = landing.number_lines(raw)
-        IJ.write_batch(wh, lines, batch_id, current_time(load_time), data_files_only=True)
+        lines = landing.number_lines(IJ.lines_of_new_files(wh, raw, run))
+        IJ.write_load(wh, lines, run, current_time(load_time), data_files_only)
+
+    return _start(text.writeStream.foreachBatch(load), checkpoint, every)
 
-    _drain(text.writeStream.foreachBatch(load), checkpoint)
+
+def load_batch(spark: SparkSession, landing_dir: str, wh: Warehouse, load_time: dt.datetime | str | None = None,
+               recorded_root: str | None = None) -> int:
+    """Load every waiting file of the landing folder now; returns how many files were loaded.
+
+    This is one pass of :func:`auto_ingest` whose checkpoint lies in the
+    warehouse. Files with only a header are recorded as loaded too.
+    """
+    ensure_utc(spark)
+    IJ.ensure_tables(wh)
+    before = wh.read(IJ.HISTORY).count()
+    checkpoint = f"{wh.root}/_loads/{uuid.uuid5(uuid.NAMESPACE_URL, landing_dir).hex[:12]}"
+    auto_ingest(spark, landing_dir, wh, checkpoint, recorded_root, load_time, data_files_only=False)
+    return wh.read(IJ.HISTORY).count() - before
 
 
 # ---------------------------------------------------------------- gated refresh
 
 
 def gated_refresh(spark: SparkSession, changes_path: str, staging: DataFrame, history: DataFrame, wh: Warehouse,
-                  checkpoint: str, as_of: dt.datetime | str | None = None) -> None:
+                  checkpoint: str, as_of: dt.datetime | str | None = None, every: str | None = None) -> StreamingQuery:
     """Refresh only when changes are pending: merge, summarise, consume, log and report.
 
-    Each micro-batch of pending changes triggers one refresh, numbered by the
-    batch id: the merge appends its inserted rows as that run's target
+    Each micro-batch of pending changes triggers one refresh with a run number
+    of its own: the merge appends its inserted rows as that run's target
     partition, the summary is rebuilt from the whole target, the batch's
     change data goes to the consume table, the insert count to the run log,
     and the status digest is replaced. With no pending changes no batch runs.
@@ -161,13 +195,13 @@ def gated_refresh(spark: SparkSession, changes_path: str, staging: DataFrame, hi
     stream = _file_stream(spark).schema(_changes_schema(spark, changes_path)).parquet(changes_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        run = int(batch_id) + 1
+        run = run_number(spark, batch_id)
         count = TJ.refresh_target(wh, staging, run, as_of)
         TJ.fan_out_batch(batch, run, wh, TJ.target_rows(wh))
         counted = spark.createDataFrame([(count,)], "rows_inserted long")
         wh.replace(DIGEST, R.run_digest(counted, history, as_of))
 
-    _drain(stream.writeStream.foreachBatch(refresh), checkpoint)
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, every)
 
 
 CONSUME_CHANGES_SQL = "SELECT " + ", ".join(SALES_SCHEMA.fieldNames()) + " FROM pending_changes"
