@@ -41,6 +41,17 @@ def _word_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
 
 
+def _packed(column: pa.Array) -> pa.Array:
+    """The word set of each text as bytes, much smaller than a long text."""
+    hashes, texts = _word_sets(column)
+    edges = np.searchsorted(texts, np.arange(len(column) + 1))
+    return pa.array([hashes[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+
+
+def _opened(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(packed), np.uint32), np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
+
+
 class ToxicityModel:
     """A weight for each known word and a threshold."""
 
@@ -65,9 +76,9 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> ToxicityModel:
-    """Minimises the non-negative risk; with nothing to learn from, every score is the prior."""
-    sets = [_word_sets(column) for column in (toxic, unlabelled)]
+def fit(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> ToxicityModel:
+    """Minimises the non-negative risk over packed word sets; with nothing to learn from, every score is the prior."""
+    sets = [_opened(packed) for packed in (toxic, unlabelled)]
     hashes, counts = np.unique(sets[0][0], return_counts=True)
     often = counts >= MIN_DOCUMENTS
     hashes, counts = hashes[often], counts[often]
@@ -119,10 +130,15 @@ def toxicity_scores(
     n, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0))).first()
     prior = min(0.5, (n_toxic + 1) / (n + 2))
 
-    def sample(ids: DataFrame, most: int) -> pa.Array:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([_packed(batch.column("text"))], ["words"])
+
+    def sample(ids: DataFrame, most: int) -> list[bytes]:
         # At most ``most`` short ids, so the chosen ones are safe to broadcast.
         chosen = ids.select("id").orderBy(F.xxhash64("id"), "id").limit(most).distinct()
-        return fields.join(F.broadcast(chosen), "id").select("text").toArrow().column("text").combine_chunks()
+        texts = fields.join(F.broadcast(chosen), "id").select("text")
+        return texts.mapInArrow(pack, "words binary").toArrow().column("words").to_pylist()
 
     model = fit(sample(known.filter("y = 1"), MAX_TOXIC), sample(fields, MAX_UNLABELLED), prior)
 
