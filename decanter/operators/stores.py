@@ -15,12 +15,20 @@ not the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decanter.functions.columns import month_start, normalized_name
 from decanter.session import shared_dir
 
+#: The item's price everywhere counts as much as this many lines of the store.
+ITEM_WEIGHT = 5
+#: The least spread of prices, as a share of the usual price.
+LEAST_SPREAD = 0.1
+
 
 def store_entities(staging: DataFrame) -> DataFrame:
     """One row per non-null store number: the smallest store number (as text) of its group."""
@@ -66,88 +74,80 @@ def monthly_store_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(sales: DataFrame, window_months: int = 12) -> DataFrame:
-    """Forecast each store's sales for the month after its last month of sales.
+def forecast_next_month(sales: DataFrame) -> DataFrame:
+    """Forecast every store's sales for the month after the last full one.
 
-    The last ``window_months`` months of each store (months without sales
-    count as zero) are fitted with a least-squares line, which is evaluated
-    one month ahead and floored at zero. With a single month of history the
-    forecast is that month's sales. The fit uses the built-in
-    ``regr_slope`` and ``regr_intercept`` aggregates, so each store is a few
-    partial aggregates and no Python runs.
+    A month is full once the newest sale of any store lies on its last day or
+    later; an unfinished month is the one forecast. All full months since a
+    store's first sale (months without sales count as zero) are fitted with a
+    least-squares line, floored at zero. With one full month the forecast is
+    that month's sales; with none it is null.
     """
-    monthly = monthly_store_history(sales).withColumn("sales", F.coalesce("sales", F.lit(0.0)))
-    span = monthly.groupBy("store_number").agg(F.max("month").alias("last_month"), F.min("month").alias("first_month"))
-    start = F.greatest("first_month", F.add_months("last_month", -(window_months - 1)))
-    grid = span.select(
-        "store_number", "last_month",
-        F.explode(F.sequence(start, F.col("last_month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    newest = sales.agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
+    upcoming = F.lit((newest + dt.timedelta(days=1)).replace(day=1))
+    monthly = monthly_store_history(sales)
+    months = F.sequence("first_month", F.add_months(upcoming, -1), F.expr("INTERVAL 1 MONTH"))
+    grid = monthly.groupBy("store_number").agg(F.min("month").alias("first_month")).select(
+        "store_number", F.explode_outer(F.when(F.col("first_month") < upcoming, months)).alias("month")
+    )
+    filled = grid.join(monthly, ["store_number", "month"], "left").select(
+        "store_number",
+        F.months_between("month", upcoming).alias("x"),
+        F.when(F.col("month").isNotNull(), F.coalesce("sales", F.lit(0.0))).alias("sales"),
     )
-    filled = grid.join(monthly, ["store_number", "month"], "left").withColumn(
-        "sales", F.coalesce("sales", F.lit(0.0))
-    ).withColumn("x", F.months_between("month", "last_month").cast("double"))
-    fit = filled.groupBy("store_number", "last_month").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.max(F.when(F.col("x") == 0, F.col("sales"))).alias("last_month_sales"),
-        F.avg("sales").alias("_mean"),
-        F.regr_slope("sales", "x").alias("_slope"),
-        F.regr_intercept("sales", "x").alias("_intercept"),
+    fit = filled.groupBy("store_number").agg(
+        F.count("x").alias("history_months"),
+        F.max(F.when(F.col("x") == -1, F.col("sales"))).alias("last_month_sales"),
+        F.coalesce(F.regr_intercept("sales", "x"), F.avg("sales")).alias("_ahead"),
     )
-    ahead = F.when(F.col("_slope").isNull(), F.col("_mean")).otherwise(F.col("_intercept") + F.col("_slope"))
     return fit.select(
         "store_number",
-        F.add_months("last_month", 1).alias("forecast_month"),
-        F.col("history_months").cast("long"),
+        upcoming.alias("forecast_month"),
+        "history_months",
         "last_month_sales",
-        F.greatest(ahead, F.lit(0.0)).alias("forecast_sales"),
+        F.when(F.col("_ahead") < 0, F.lit(0.0)).otherwise(F.col("_ahead")).alias("forecast_sales"),
     )
 
 
-def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5, min_lines: int = 5) -> DataFrame:
+def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Sale lines whose amounts look abnormal for their store and item.
 
     A line is flagged when:
 
     * its bottles and dollars have opposite signs, or bottles are zero with
       non-zero dollars (``sign_mismatch``); or
-    * its unit price (dollars per bottle) lies far from the usual price of
-      the same store and item: the robust z-score ``0.6745 * (p - median) / MAD``
-      exceeds ``threshold`` in size, among groups with at least ``min_lines``
-      priced lines and a non-zero MAD (``unit_price``).
-
-    Medians come from ``percentile_approx`` (mergeable sketches, partial
-    aggregation per executor), so a store holding a large share of all lines
-    is summarised without collecting its lines anywhere.
+    * its unit price (dollars per bottle) lies more than ``threshold`` spreads
+      from the usual price (``unit_price``).
+
+    The usual price blends the median in the line's store with the item's
+    median everywhere, which counts as much as ``ITEM_WEIGHT`` lines of the
+    store, so that an item sold once in a store is judged too. The spread is
+    blended likewise from quartiles, and is at least ``LEAST_SPREAD`` of the
+    usual price, so that a gross outlier among equal prices stands out. Quartiles
+    are mergeable sketches; no group is collected. A line without an item has no
+    usual price.
     """
     lines = staging.select(
         "invoice_and_item_number", "store_number", "item_number", "date", "bottles_sold", "sale_dollars",
         F.when(F.col("bottles_sold") != 0, F.col("sale_dollars") / F.col("bottles_sold")).alias("unit_price"),
     )
-    keys = ["store_number", "item_number"]
-    priced = lines.filter(F.col("unit_price").isNotNull() & F.col("store_number").isNotNull()
-                          & F.col("item_number").isNotNull())
-    medians = priced.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("priced_lines"),
-        F.percentile_approx("unit_price", 0.5, 100000).alias("median_unit_price"),
-    )
-    spread = (
-        priced.join(medians, keys)
-        .groupBy(*keys)
-        .agg(F.percentile_approx(F.abs(F.col("unit_price") - F.col("median_unit_price")), 0.5, 100000).alias("mad"))
-    )
-    stats = medians.join(spread, keys)
-    has_keys = F.col("store_number").isNotNull() & F.col("item_number").isNotNull()
-    # Lines without a store or item have no peers; they skip the join so their
-    # null keys do not all land in one shuffle partition.
-    keyless = lines.filter(~has_keys).select(
-        "*", *[F.lit(None).cast(t).alias(c) for c, t in
-               [("priced_lines", "long"), ("median_unit_price", "double"), ("mad", "double")]])
-    scored = lines.filter(has_keys).join(stats, keys, "left").unionByName(keyless).withColumn(
-        "robust_z",
-        F.when(
-            (F.col("priced_lines") >= min_lines) & (F.col("mad") > 0),
-            F.lit(0.6745) * (F.col("unit_price") - F.col("median_unit_price")) / F.col("mad"),
-        ),
+    priced = lines.filter(F.col("unit_price").isNotNull() & F.col("item_number").isNotNull())
+    quartiles = F.percentile_approx("unit_price", [0.25, 0.5, 0.75], 10000)
+    in_store = priced.filter(F.col("store_number").isNotNull()).groupBy("store_number", "item_number").agg(
+        F.count(F.lit(1)).alias("_n"), quartiles.alias("_own"))
+    everywhere = priced.groupBy("item_number").agg(quartiles.alias("_all"))
+
+    def blended(value: Callable[[Column], Column]) -> Column:
+        n = F.coalesce("_n", F.lit(0))
+        own = F.coalesce(value(F.col("_own")), F.lit(0.0))
+        return (n * own + ITEM_WEIGHT * value(F.col("_all"))) / (n + ITEM_WEIGHT)
+
+    spread = blended(lambda q: (q[2] - q[0]) / 1.349)
+    scored = (
+        lines.join(in_store, ["store_number", "item_number"], "left").join(everywhere, "item_number", "left")
+        .withColumn("usual_unit_price", blended(lambda q: q[1]))
+        .withColumn("_spread", F.greatest(spread, LEAST_SPREAD * F.abs("usual_unit_price"), F.lit(0.01)))
+        .withColumn("robust_z", (F.col("unit_price") - F.col("usual_unit_price")) / F.col("_spread"))
     )
     sign_mismatch = (
         ((F.col("bottles_sold") > 0) & (F.col("sale_dollars") < 0))
@@ -159,6 +159,6 @@ def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5, min_lines:
     )
     return scored.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "invoice_and_item_number", "store_number", "item_number", "date", "bottles_sold", "sale_dollars",
-        "unit_price", "median_unit_price", "robust_z", "reason",
+        "unit_price", "usual_unit_price", "robust_z", "reason",
     )
 

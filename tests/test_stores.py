@@ -80,7 +80,8 @@ def test_forecast_matches_least_squares(spark):
     months = [(2023, 1, 100.0), (2023, 2, 120.0), (2023, 4, 160.0)]
     for y, m, v in months:
         rows.append({"store_number": "S", "date": dt.date(y, m, 5), "sale_dollars": v})
-    rows.append({"store_number": "T", "date": dt.date(2023, 5, 1), "sale_dollars": 50.0})
+    rows.append({"store_number": "T", "date": dt.date(2023, 4, 30), "sale_dollars": 50.0})
+    rows.append({"store_number": "U", "date": dt.date(2023, 1, 1), "sale_dollars": 50.0})
     out = {r["store_number"]: r for r in forecast_next_month(_staging(spark, rows)).collect()}
     x = np.array([-3.0, -2.0, -1.0, 0.0])
     y = np.array([100.0, 120.0, 0.0, 160.0])
@@ -88,6 +89,15 @@ def test_forecast_matches_least_squares(spark):
     assert math.isclose(out["S"]["forecast_sales"], max(intercept + slope, 0.0), rel_tol=1e-9)
     assert out["S"]["forecast_month"] == dt.date(2023, 5, 1) and out["S"]["history_months"] == 4
     assert out["T"]["forecast_sales"] == 50.0
+    assert {r["forecast_month"] for r in out.values()} == {dt.date(2023, 5, 1)}
+
+
+def test_an_unfinished_month_is_the_one_forecast(spark):
+    rows = [{"store_number": s, "date": dt.date(2023, m, d), "sale_dollars": v}
+            for s, m, d, v in [("S", 1, 5, 10.0), ("S", 2, 3, 1.0), ("NEW", 2, 2, 5.0)]]
+    out = {r["store_number"]: r for r in forecast_next_month(_staging(spark, rows)).collect()}
+    assert {r["forecast_month"] for r in out.values()} == {dt.date(2023, 2, 1)}
+    assert out["S"]["forecast_sales"] == 10.0 and out["NEW"]["forecast_sales"] is None
 
 
 def test_forecast_job_covers_every_store(spark, sf_dir):
@@ -115,3 +125,12 @@ def test_anomalies_match_brute_force(spark):
     expect = {k: "unit_price" for k, p in [("HIGH", 200.0)] if abs(0.6745 * (p - median) / mad) > 3.5}
     expect["SIGN"] = "sign_mismatch"
     assert flagged == expect
+
+
+def test_a_gross_outlier_among_equal_prices_is_flagged(spark):
+    line = {"item_number": "I", "bottles_sold": 1, "sale_dollars": 10.0}
+    rows = [{**line, "store_number": "S"} for _ in range(20)]
+    rows += [{**line, "store_number": s, "sale_dollars": 100_000.0, "invoice_and_item_number": k}
+             for s, k in [("S", "HIGH"), ("T", "ONLY LINE OF ITS STORE"), (None, "NO STORE")]]
+    flagged = {r["invoice_and_item_number"] for r in sales_line_anomalies(_staging(spark, rows)).collect()}
+    assert flagged == {"HIGH", "ONLY LINE OF ITS STORE", "NO STORE"}
