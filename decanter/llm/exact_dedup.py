@@ -30,7 +30,9 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def duplicate_groups(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None
+) -> DataFrame:
     """Rows that have at least one duplicate, with the row of their group that stays.
 
     Returns ``id_col``, ``keep_id``, ``group_size`` and ``text_sha256`` (of the
@@ -38,11 +40,14 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     original text stays, then the smallest id. Null texts equal empty ones. A
     row with a null id stays only if its group has no other longest text. Rows
     repeated with the same id count as members of their group each; they share
-    the id and so share its fate. An empty table gives an empty result.
+    the id and so share its fate, unless ``key_col`` names a column that differs in
+    every row: then the result also has that column and ``kept``, which is true
+    for exactly one row of each group. An empty table gives an empty result.
     """
     shared_dir(documents.sparkSession)
     bare = documents.select(
         F.col(id_col).alias("_id"),
+        (F.col(key_col) if key_col else F.lit(None).cast("long")).alias("_key"),
         F.coalesce(F.length(text_col), F.lit(0)).alias("_points"),
         without_white_space(F.col(text_col)).alias("_bare"),
     )
@@ -58,15 +63,18 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     hashed = (
         with_maybe(bare, bitmap_of(survivors), F.octet_length("_bare"), prefix)
         .filter("_maybe")
-        .select("_id", "_points", F.sha2("_bare", 256).alias("text_sha256"))
+        .select("_id", "_key", "_points", F.sha2("_bare", 256).alias("text_sha256"))
         .checkpoint()
     )
-    # The larger text wins, then the smaller id; a null id loses to any other.
-    rank = F.struct(-F.col("_points"), F.col("_id").isNull(), F.col("_id"))
+    # The larger text wins, then the smaller id; a null id loses to any other. Keys decide between equal ids.
+    rank = F.struct(-F.col("_points"), F.col("_id").isNull(), F.col("_id"), F.col("_key"))
     groups = (
         hashed.groupBy("text_sha256")
         .agg(F.min(rank).alias("_best"), F.count("*").alias("group_size"))
         .filter("group_size > 1")
-        .select("text_sha256", F.col("_best._id").alias("keep_id"), "group_size")
+        .select("text_sha256", F.col("_best._id").alias("keep_id"), F.col("_best._key").alias("_keep_key"), "group_size")
+    )
+    by_row = [F.col("_key").alias(key_col), (F.col("_key") == F.col("_keep_key")).alias("kept")] if key_col else []
+    return hashed.join(groups, "text_sha256").select(
+        F.col("_id").alias(id_col), "keep_id", "group_size", "text_sha256", *by_row
     )
-    return hashed.join(groups, "text_sha256").select(F.col("_id").alias(id_col), "keep_id", "group_size", "text_sha256")

@@ -71,15 +71,21 @@ def _without(text: Column, chars: str) -> Column:
     return text
 
 
-def with_measures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` with the counts in ``COUNTS`` and the ratios in ``MEASURES`` of every text; a null text has no words."""
+def with_measures(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None
+) -> DataFrame:
+    """``id_col`` with the counts in ``COUNTS`` and the ratios in ``MEASURES`` of every text; a null text has no words.
+
+    ``key_col`` names one more column to return with each row.
+    """
+    names = [id_col, key_col] if key_col else [id_col]
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.array_remove(F.split("_text", WHITE_SPACE), "")
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = bound(words, lambda w: F.struct(F.size(w).alias("n"), _repeat_words(w).alias("r")))
     duplicate_lines = bound(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))
-    counted = documents.select(F.col(id_col), text.alias("_text")).select(
-        id_col,
+    counted = documents.select(*names, text.alias("_text")).select(
+        *names,
         counts.alias("_counts"),
         F.length(_without(F.col("_text"), " \t\n\x0b\x0c\r")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -89,13 +95,13 @@ def with_measures(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     n = F.greatest(F.col("n_words"), F.lit(1))
     return counted.select(
-        id_col,
+        *names,
         F.col("_counts.n").cast("long").alias("n_words"),
         "word_chars", "n_symbols", "n_dup_lines",
         F.col("_counts.r").cast("long").alias("n_repeat_words"),
         "_upper", "_marks",
     ).select(
-        id_col, *COUNTS,
+        *names, *COUNTS,
         (F.col("word_chars") / n).alias("chars_per_word"),
         (F.col("n_symbols") / n).alias("symbols_per_word"),
         (F.col("n_dup_lines") / n).alias("dup_lines_per_word"),
@@ -245,16 +251,24 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
 
 
 def judge(
-    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+    documents: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    key_col: str | None = None,
 ) -> DataFrame:
     """``id_col``, the counts in ``COUNTS``, ``base_failed`` and ``kept`` for every row of ``documents``.
 
     A null text has no words and fails the base rules. Repeated rows are judged
-    alike; a row with a null id is judged but never learned from.
+    alike; a row with a null id is judged but never learned from. ``key_col``
+    names one more column to return, by which verdicts find their rows when ids
+    are repeated or missing.
     """
     shared_dir(documents.sparkSession)
-    measured = with_measures(documents, id_col, text_col).checkpoint()
+    measured = with_measures(documents, id_col, text_col, key_col).checkpoint()
     rules = learn_rules(measured, labels, id_col, label_col)
+    names = [id_col, key_col] if key_col else [id_col]
     return measured.select(
-        id_col, *COUNTS, base_failed().alias("base_failed"), (~base_failed() & verdict(rules)).alias("kept")
+        *names, *COUNTS, base_failed().alias("base_failed"), (~base_failed() & verdict(rules)).alias("kept")
     )

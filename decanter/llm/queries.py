@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_model, quality_rules, token_counts
 from decanter.llm import repeated_bytes
 from decanter.llm import toxicity as toxicity_model
+from decanter.llm.row_keys import with_row_keys
 from decanter.llm.sieve import without_ids
 from decanter.sources.tables import read_table
 
@@ -31,15 +32,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the document of its group of equal texts that stays, and the hash of its text."""
-    documents = read_table(spark, tables_dir, "documents")
-    found = exact_dedup.duplicate_groups(documents).select("doc_id", "keep_id", "group_size")
-    hashed = documents.select("doc_id", F.sha2(exact_dedup.without_white_space(F.col("text")), 256).alias("text_sha256"))
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return hashed.join(found, "doc_id", "left").select(
+    documents = with_row_keys(read_table(spark, tables_dir, "documents"))
+    found = exact_dedup.duplicate_groups(documents, key_col="_key").select("_key", "keep_id", "group_size", "kept")
+    text_sha256 = F.sha2(exact_dedup.without_white_space(F.col("text")), 256).alias("text_sha256")
+    return documents.select("_key", "doc_id", text_sha256).join(found, "_key", "left").select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        F.when(F.col("kept").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"),
+        F.coalesce("kept", F.lit(True)).alias("kept"),
         "text_sha256",
     )
 
@@ -64,14 +64,16 @@ def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` without those that the quality rules reject."""
-    verdicts = quality_rules.judge(documents, read_table(spark, tables_dir, "labels"))
-    return without_ids(documents, verdicts.filter("NOT kept").select("doc_id"), "doc_id")
+    keyed = with_row_keys(documents)
+    verdicts = quality_rules.judge(keyed, read_table(spark, tables_dir, "labels"), key_col="_key")
+    return without_ids(keyed, verdicts.filter("NOT kept").select("_key"), "_key").drop("_key")
 
 
 def keep_one_of_equal_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` with one row of each group of equal texts."""
-    found = exact_dedup.duplicate_groups(documents)
-    return without_ids(documents, found.filter("doc_id <> keep_id").select("doc_id"), "doc_id")
+    keyed = with_row_keys(documents)
+    found = exact_dedup.duplicate_groups(keyed, key_col="_key")
+    return without_ids(keyed, found.filter("NOT kept").select("_key"), "_key").drop("_key")
 
 
 def pack_for_training(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` without passages that an earlier one has; one with nothing left goes."""
-    left = passages.without_repeats(documents)
+    left = passages.without_repeats(with_row_keys(documents), "_key")
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return left.filter(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
@@ -105,8 +107,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_similar_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` with the first one of each group of near duplicates."""
-    found = near_dedup.near_duplicates(documents)
-    return without_ids(documents, found.filter("doc_id <> component_id").select("doc_id"), "doc_id")
+    keyed = with_row_keys(documents)
+    found = near_dedup.near_duplicates(keyed, "_key")
+    return without_ids(keyed, found.filter("_key <> component_id").select("_key"), "_key").drop("_key")
 
 
 def _scored(spark: SparkSession, tables_dir: str, scores: Callable, folds: int, held_out_fold: int) -> DataFrame:
