@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm import bpe_codec, exact_dedup, near_dedup, packing, passages, quality_model, quality_rules, token_counts
-from decanter.llm import repeated_bytes
+from decanter.llm import hard_negatives as negatives
+from decanter.llm import repeated_bytes, url_rules, vector_codes
 from decanter.llm import toxicity as toxicity_model
 from decanter.llm.row_keys import with_row_keys
 from decanter.llm.sieve import without_ids
+from decanter.session import new_run_dir
 from decanter.sources.tables import read_table
 
 
 TOKEN_LIMIT = 512
+URL_RULES = [
+    url_rules.UrlRule("allow", "org", "/"),
+    url_rules.UrlRule("block", "example.org", "/es/"),
+    url_rules.UrlRule("block", "example.org", "/en/1"),
+    url_rules.UrlRule("allow", "com", "/fr/"),
+    url_rules.UrlRule("block", "com", "/de/"),
+]
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -135,3 +145,34 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document, how many lie in strings found elsewhere too, and the hash of the rest."""
     left = repeated_bytes.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of another label that score just below an anchor's positives; every fiftieth vector is an anchor.
+
+    The label of every seventh vector moves on by one first, so that some vectors lie
+    close to those of another label.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's url, with the curated rule that decided it, if one did."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).drop("url")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete vector as 16 code bytes, its error and that of its label, and the digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit(vectors, "vec_id", "embedding")
+    folder = new_run_dir(spark, "codes")
+    vector_codes.encode(vectors, books, "vec_id", "embedding", "label").write.parquet(folder)
+    codes = spark.read.parquet(folder)
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
