@@ -159,6 +159,46 @@ def vendor_year_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_monthly_share(sales: DataFrame) -> DataFrame:
+    """Each store's sales per month and county, and their share of the county's.
+
+    The share is null where the county's sales cancel out to less than half a cent.
+    """
+    by_store = sales.groupBy(month_start("date").alias("month"), "county", "store_number").agg(_sum("sale_dollars").alias("sales"))
+    county_sales = F.sum("sales").over(Window.partitionBy("month", "county"))
+    share = F.when(F.abs("county_sales") >= 0.005, F.col("sales") / F.col("county_sales"))
+    return by_store.withColumn("county_sales", county_sales).withColumn("share", share)
+
+
+def vendor_price_drift(sales: DataFrame) -> DataFrame:
+    """How the median retail price of each vendor's item changed against the calendar month before.
+
+    The median is exact and comes from the number of lines at each price. These counts
+    are added up inside tasks first, so an item with a large share of all lines
+    sends one row per price and task, and no task ever sorts its lines.
+    """
+    group = ["vendor_name", "item_number", "month"]
+    prices = (
+        sales.select("vendor_name", "item_number", month_start("date").alias("month"), F.col("state_bottle_retail").alias("price"))
+        .dropna()
+        .groupBy(*group, "price").agg(F.count(F.lit(1)).alias("lines"))
+    )
+    upto = F.sum("lines").over(Window.partitionBy(*group).orderBy("price"))
+    total = F.sum("lines").over(Window.partitionBy(*group))
+    ranked = prices.select(*group, "price", upto.alias("upto"), total.alias("total"))
+    # The first prices that reach the lower and the upper middle line; they differ only between two lines.
+    lower, upper = (F.min(F.when(F.col("upto") >= F.floor((F.col("total") + n) / 2), F.col("price"))) for n in (1, 2))
+    medians = ranked.groupBy(*group).agg(((lower + upper) / 2).alias("median_price"))
+    before = Window.partitionBy("vendor_name", "item_number").orderBy("month")
+    return (
+        medians.withColumn("prev_median_price", F.lag("median_price").over(before))
+        .withColumn("prev_month", F.lag("month").over(before))
+        .filter(F.col("prev_month") == F.add_months("month", -1))
+        .select(*group, "prev_median_price", "median_price",
+                F.round(F.col("median_price") - F.col("prev_median_price"), 4).alias("change"))
+    )
+
+
 def top_items_by_year(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with the highest sale dollars in each year, ties kept."""
     totals = (

@@ -36,9 +36,14 @@ def _repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
 
 def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Net inserted and deleted rows between two snapshots: ``change_action`` plus the sales columns."""
-    tagged = before.select(*SALES_COLUMNS, F.lit(-1).alias("_d")).unionByName(
-        after.select(*SALES_COLUMNS, F.lit(1).alias("_d"))
-    )
+    inserts, deletes = after.withColumn("change_action", F.lit("INSERT")), before.withColumn("change_action", F.lit("DELETE"))
+    columns = ["change_action", *SALES_COLUMNS]
+    return net_changes(inserts.select(columns).union(deletes.select(columns)))
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """What remains of recorded inserts and deletes: a row that was added and deleted leaves no trace."""
+    tagged = changes.select(*SALES_COLUMNS, F.when(F.col("change_action") == "INSERT", 1).otherwise(-1).alias("_d"))
     net = tagged.groupBy(*SALES_COLUMNS).agg(F.sum("_d").alias("_net")).filter(F.col("_net") != 0)
     rows = net.select(
         F.when(F.col("_net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("change_action"),

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from decanter.functions.columns import current_time
 from decanter.schemas import KEY, SALES_COLUMNS, TARGET_COLUMNS
 
+#: What a later delivery of a line may correct.
+AMOUNTS = ["bottles_sold", "sale_dollars", "volume_sold_liters", "volume_sold_gallons"]
+
 
 def _as_of(as_of: dt.datetime | str | None) -> Column:
     return current_time(as_of)
@@ -127,6 +130,27 @@ def target_upsert(target: DataFrame, staging: DataFrame, as_of=None, key: str =
     return merged.unionByName(null_target).unionByName(null_source)
 
 
+def restated(target: DataFrame, staging: DataFrame, as_of=None, key: str = KEY) -> DataFrame:
+    """``target`` with the amounts of each key's latest delivery, their old ``published_dollars``, and whether a row was ``corrected``.
+
+    The latest delivery has the latest ``loaded_at``, then the greatest sale
+    dollars. An amount that it lacks stays as it is, and so does a row whose key is null
+    or not in staging. Corrected rows are stamped with the run time.
+    """
+    newest = F.max(F.struct("loaded_at", "sale_dollars", *[c for c in AMOUNTS if c != "sale_dollars"])).alias("_newest")
+    latest = staging.filter(F.col(key).isNotNull()).groupBy(key).agg(newest)
+    amounts = {c: F.coalesce(F.col("_newest")[c], F.col(c)) for c in AMOUNTS}
+    corrected = F.lit(False)
+    for name, value in amounts.items():
+        corrected = corrected | ~value.eqNullSafe(F.col(name))
+    joined = target.join(latest, key, "left").withColumn("corrected", corrected)
+    changed = amounts | {"updated_time": F.when(F.col("corrected"), _as_of(as_of)).otherwise(F.col("updated_time"))}
+    return joined.select(
+        *[changed[c].alias(c) if c in changed else F.col(c) for c in target.columns],
+        F.col("sale_dollars").alias("published_dollars"), "corrected",
+    )
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which ``predicate`` is not true: rows where it is unknown (null) stay."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions.columns import month_start, normalized_name
@@ -74,15 +74,18 @@ def monthly_store_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(sales: DataFrame) -> DataFrame:
+def forecast_next_month(sales: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Forecast every store's sales for the month after the last full one.
 
     A month is full once the newest sale of any store lies on its last day or
     later; an unfinished month is the one forecast. All full months since a
     store's first sale (months without sales count as zero) are fitted with a
     least-squares line, floored at zero. With one full month the forecast is
-    that month's sales; with none it is null.
+    that month's sales; with none it is null. Sales dated after ``as_of``, which can
+    only be mistyped, are left out.
     """
+    if as_of is not None:
+        sales = sales.filter(F.col("date") <= F.lit(as_of.date()))
     newest = sales.agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
     upcoming = F.lit((newest + dt.timedelta(days=1)).replace(day=1))
     monthly = monthly_store_history(sales)
@@ -162,3 +165,18 @@ def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5) -> DataFram
         "unit_price", "usual_unit_price", "robust_z", "reason",
     )
 
+
+
+def store_name_history(staging: DataFrame) -> DataFrame:
+    """When each store number went by each name: from the first load with the name to the next new name.
+
+    Names compare in upper case with single spaces. A name that returns opens
+    no new period, and names that came up in the same load share theirs.
+    """
+    first_seen = (
+        staging.filter(F.col("store_number").isNotNull() & F.col("store_name").isNotNull())
+        .groupBy("store_number", normalized_name("store_name").alias("name"))
+        .agg(F.min("loaded_at").alias("valid_from"))
+    )
+    later = Window.partitionBy("store_number").orderBy(F.unix_micros("valid_from")).rangeBetween(1, Window.unboundedFollowing)
+    return first_seen.withColumn("valid_to", F.min("valid_from").over(later))

@@ -7,13 +7,15 @@ the data's load period, so reruns agree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.operators import changes as C
 from decanter.operators import merge as M
 from decanter.operators import reports as R
-from decanter.functions.columns import add_days, format_load_time
+from decanter.functions.columns import add_days, current_time, format_load_time
 from decanter.plans.lookups import BUSIEST_STORE_SQL, busiest_store_name
 from decanter.schemas import SALES_COLUMNS
 from decanter.session import ensure_utc
@@ -252,6 +254,15 @@ def add_days_job(spark: SparkSession, tables_dir: str, n: int = -1) -> DataFrame
 ADD_DAYS_SQL = "SELECT load_id, last_load_time, last_load_time - INTERVAL 1 DAY AS shifted FROM copy_history"
 
 
+def current_time_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = AS_OF) -> DataFrame:
+    """Every load with the run's clock reading, which is the same on all rows: ``as_of``, or the start of the query."""
+    ensure_utc(spark)
+    return tables.copy_history(spark, tables_dir).select("load_id", "last_load_time", current_time(as_of).alias("run_time"))
+
+
+CURRENT_TIME_SQL = f"SELECT load_id, last_load_time, TIMESTAMP '{AS_OF}' AS run_time FROM copy_history"
+
+
 def daily_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return R.daily_load_status(tables.copy_history(spark, tables_dir))

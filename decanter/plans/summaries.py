@@ -9,6 +9,7 @@ the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decanter.operators import analytics as A
 from decanter.session import ensure_utc
@@ -292,7 +293,8 @@ def store_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from decanter.operators.stores import forecast_next_month
 
     ensure_utc(spark)
-    return forecast_next_month(tables.target(spark, tables_dir))
+    target = tables.target(spark, tables_dir)
+    return forecast_next_month(target, target.agg(F.max("created_time")).first()[0])
 
 
 def sales_line_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,3 +303,55 @@ def sales_line_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ensure_utc(spark)
     return flag(tables.staging(spark, tables_dir))
+
+
+def store_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of every store's names, from staging."""
+    from decanter.operators.stores import store_name_history as history
+
+    ensure_utc(spark)
+    return history(tables.staging(spark, tables_dir))
+
+
+STORE_NAME_HISTORY_SQL = """
+WITH n AS (
+  SELECT store_number, upper(trim(regexp_replace(store_name, ' +', ' ', 'g'), ' ')) AS name, min(loaded_at) AS valid_from
+  FROM invoice_lines WHERE store_number IS NOT NULL AND store_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT store_number, name, valid_from,
+       (SELECT min(l.valid_from) FROM n l WHERE l.store_number = n.store_number AND l.valid_from > n.valid_from) AS valid_to
+FROM n
+"""
+
+
+def store_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's share of its county's monthly sales, from the target."""
+    ensure_utc(spark)
+    return A.store_monthly_share(tables.target(spark, tables_dir))
+
+
+STORE_MONTHLY_SHARE_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, county, store_number, sum(sale_dollars) AS sales
+  FROM target_lines GROUP BY ALL
+), c AS (SELECT *, sum(sales) OVER (PARTITION BY month, county) AS county_sales FROM s)
+SELECT *, CASE WHEN abs(county_sales) >= 0.005 THEN sales / county_sales END AS share FROM c
+"""
+
+
+def vendor_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly change of the median retail price per vendor and item."""
+    ensure_utc(spark)
+    return A.vendor_price_drift(tables.read_table(spark, tables_dir, "repriced_lines"))
+
+
+VENDOR_PRICE_DRIFT_SQL = """
+WITH m AS (
+  SELECT vendor_name, item_number, CAST(date_trunc('month', date) AS DATE) AS month, median(state_bottle_retail) AS price
+  FROM repriced_lines WHERE vendor_name IS NOT NULL AND item_number IS NOT NULL AND date IS NOT NULL
+    AND state_bottle_retail IS NOT NULL GROUP BY ALL
+)
+SELECT m.vendor_name, m.item_number, m.month, p.price AS prev_median_price, m.price AS median_price,
+       round(m.price - p.price, 4) AS change
+FROM m JOIN m p ON p.vendor_name = m.vendor_name AND p.item_number = m.item_number AND p.month = m.month - INTERVAL 1 MONTH
+"""

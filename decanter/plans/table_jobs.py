@@ -1,11 +1,9 @@
 """Jobs that write tables: create, replace, insert, yearly tables, the refresh and its run log.
 
-Writes go through :class:`decanter.plans.warehouse.Warehouse`. The merge
-refresh appends only the rows it inserts: the target table is partitioned by
-the merge run that inserted each row, so a run writes one new partition
-instead of rewriting the target, and a replayed run overwrites its own
-partition. Each run anti-joins against the rows of all other runs, whatever
-their numbers, so a replay inserts the same rows as the original.
+Writes go through :class:`decanter.plans.warehouse.Warehouse`. A refresh appends
+only the rows that it inserts, and everything that it writes belongs to one run
+(:mod:`decanter.plans.runs`). A refresh that has finished is not repeated: it
+returns the insert count that the run log holds.
 """
 
 from __future__ import annotations
@@ -16,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decanter.functions.columns import current_time, year_of
 from decanter.functions.conversion import coerce_types
 from decanter.operators import analytics as A
 from decanter.operators import changes as C
 from decanter.operators import merge as M
+from decanter.operators import reports as R
+from decanter.plans import ingest_jobs as IJ
+from decanter.plans import runs
+from decanter.plans.runs import RUN, RUN_LOG
 from decanter.plans.summaries import REPORT_YEAR, YEARLY_TABLE_YEARS
 from decanter.plans.warehouse import TableExistsError, Warehouse
-from decanter.schemas import KEY, RUN_LOG_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, TARGET_COLUMNS
+from decanter.schemas import KEY, SALES_COLUMNS, SALES_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS
 from decanter.session import ensure_utc
 from decanter.sources import tables
 
@@ -30,9 +33,8 @@ TARGET = "target"
 STAGING = "staging"
 SUMMARY = "annual_summary"
 CONSUMED = "consumed_changes"
-RUN_LOG = "run_log"
-MERGE_RUN = "merge_run"
-LOAD_RUN = "load_run"
+DIGEST = "status_digest"
+RESTATEMENT = "restated_sales"
 BATCH = "batch_id"
 
 
@@ -46,6 +48,18 @@ def create_table_as(spark: SparkSession, tables_dir: str, year: int = 2019) -> D
     return wh.create(f"sales_{year}", A.year_store_totals(tables.staging(spark, tables_dir), year))
 
 
+def create_sales_table(wh: Warehouse, name: str, replace: bool = False) -> DataFrame:
+    """Create an empty table of the 24 sales columns and describe it, one row per column.
+
+    An existing table is an error and stays as it is, unless ``replace`` is set.
+    """
+    write = wh.replace if replace else wh.create
+    table = write(name, wh.spark.createDataFrame([], SALES_SCHEMA))
+    columns = [(i + 1, f.name.lower(), f.dataType.simpleString(), f.nullable) for i, f in enumerate(table.schema)]
+    described = wh.spark.createDataFrame(columns, "position int, column_name string, column_type string, nullable boolean")
+    return described.withColumn("table_rows", F.lit(table.count()).cast("long"))
+
+
 def replace_annual_summary(wh: Warehouse, target: DataFrame) -> DataFrame:
     """Replace the annual summary table in full with the summary of ``target``."""
     return wh.replace(SUMMARY, A.annual_store_sales(target))
@@ -138,85 +152,171 @@ def _loose_type(rows: list[tuple], i: int) -> T.DataType:
     return T.StringType()
 
 
+def add_lines(wh: Warehouse, rows: list[tuple], as_of: dt.datetime | str | None = None) -> None:
+    """Append literal sale lines to staging, as :func:`insert_values` converts them, and record them as pending changes."""
+    IJ.ensure_tables(wh)
+    loose = T.StructType([T.StructField(f.name, _loose_type(rows, i), True) for i, f in enumerate(SALES_SCHEMA)])
+    lines = coerce_types(wh.spark.createDataFrame([tuple(r) for r in rows], loose), SALES_SCHEMA)
+    places = {"source_file": F.lit(None).cast("string"), "line_number": F.lit(None).cast("long"), "loaded_at": current_time(as_of)}
+    run = runs.new_number()
+    added = runs.add_rows(wh, STAGING, lines.withColumns(places), run)
+    runs.add_rows(wh, IJ.CHANGES, lines.withColumn("change_action", F.lit("INSERT")), run)
+    runs.finish(wh, [run], "insert", rows_inserted=added)
+
+
 # ---------------------------------------------------------------- merge refresh and run log
 
 
 def seed_target(wh: Warehouse, target: DataFrame) -> DataFrame:
-    """Create the target table with ``target``'s rows as merge run 0."""
-    return wh.create(TARGET, target.select(*TARGET_COLUMNS, F.lit(0).cast("long").alias(MERGE_RUN)),
-                     partition_by=[MERGE_RUN])
+    """Create the target table with ``target``'s rows."""
+    return wh.create(TARGET, target.select(*TARGET_COLUMNS, F.lit(runs.SEED).cast("long").alias(RUN)), partition_by=[RUN])
+
+
+def seed_staging(wh: Warehouse, staging: DataFrame) -> DataFrame:
+    """Create the staging table with ``staging``'s rows, none of which is a pending change."""
+    lines = staging.select(*STAGING_SCHEMA.fieldNames(), F.lit(None).cast("long").alias("line_number"))
+    IJ.ensure_tables(wh)
+    return wh.replace(STAGING, lines.withColumn(RUN, F.lit(runs.SEED).cast("long")).select(wh.read(STAGING).columns), [RUN])
 
 
 def target_rows(wh: Warehouse) -> DataFrame:
     """The target table's 26 columns."""
-    return wh.read(TARGET).select(*TARGET_COLUMNS)
+    return runs.rows_of(wh, TARGET).select(*TARGET_COLUMNS)
+
+
+def _merge(wh: Warehouse, staging: DataFrame, run: int, as_of: dt.datetime | str | None) -> int:
+    return runs.add_rows(wh, TARGET, M.merge_audit_columns(staging, runs.rows_of(wh, TARGET), as_of), run)
 
 
 def refresh_target(wh: Warehouse, staging: DataFrame, run_id: int, as_of: dt.datetime | str | None = None) -> int:
-    """Merge staging into the target as run ``run_id``; log and return the insert count.
+    """Merge staging into the target as refresh ``run_id``; log and return the insert count."""
+    done = runs.finished(wh, "refresh", run_id)
+    if done:
+        return done["rows_inserted"]
+    run = runs.new_number()
+    count = _merge(wh, staging, run, as_of)
+    runs.finish(wh, [run], "refresh", run_id, count)
+    return count
 
-    Run numbers name partitions and may come in any order. The count is that
-    of the partition written, which Parquet keeps in its footers.
+
+def refresh(wh: Warehouse, staging: DataFrame, changes: DataFrame, history: DataFrame, run_id: int,
+            as_of: dt.datetime | str | None = None, taken_up: list[int] | None = None) -> int:
+    """Merge, rebuild the summary, consume ``changes`` and report, as refresh ``run_id``; returns the insert count.
+
+    The inserted and the consumed rows count once everything is written, and the
+    recorded changes of the runs ``taken_up`` are then no longer pending. A
+    refresh that stopped half-way is done again from the start.
     """
-    run = F.lit(int(run_id)).cast("long")
-    others = wh.read(TARGET).filter(F.col(MERGE_RUN) != run)
-    wh.overwrite_partitions(TARGET, M.merge_audit_columns(staging, others, as_of).withColumn(MERGE_RUN, run))
-    count = wh.read(TARGET).filter(F.col(MERGE_RUN) == run).count()
-    log_run(wh, run_id, count)
+    done = runs.finished(wh, "refresh", run_id)
+    if done:
+        return done["rows_inserted"]
+    run = runs.new_number()
+    count = _merge(wh, staging, run, as_of)
+    _consume(wh, changes, run_id, run)
+    replace_annual_summary(wh, runs.rows_of(wh, TARGET, run))
+    wh.replace(DIGEST, R.run_digest(count, history, as_of))
+    runs.finish(wh, [run], "refresh", run_id, count, {IJ.CHANGES: taken_up or []})
     return count
 
 
-def log_run(wh: Warehouse, run_id: int, rows_inserted: int | None) -> None:
-    """Record a run's insert count; a replayed run overwrites its own row."""
-    if not wh.exists(RUN_LOG):
-        wh.create_empty(RUN_LOG, T.StructType([RUN_LOG_SCHEMA["rows_inserted"], RUN_LOG_SCHEMA["run_id"]]),
-                        partition_by=["run_id"])
-    row = wh.spark.createDataFrame([(rows_inserted, int(run_id))], "rows_inserted long, run_id long")
-    wh.overwrite_partitions(RUN_LOG, row)
+def pending_changes(wh: Warehouse) -> DataFrame:
+    """The net changes of staging that no refresh has consumed: ``change_action`` and the 24 sales columns."""
+    return C.net_changes(runs.rows_of(wh, IJ.CHANGES))
+
+
+def refresh_if_changed(wh: Warehouse, run_id: int, as_of: dt.datetime | str | None = None) -> int | None:
+    """Refresh from the warehouse's own staging if changes are pending; returns the insert count, or None without a refresh."""
+    recorded = runs.rows_of(wh, IJ.CHANGES).select(RUN).distinct()
+    taken_up = [r[RUN] for r in recorded.collect()]
+    changes = pending_changes(wh)
+    if not taken_up or not changes.take(1):
+        return None
+    return refresh(wh, runs.rows_of(wh, STAGING), changes, IJ.load_history(wh), run_id, as_of, taken_up)
 
 
 def run_log(wh: Warehouse) -> DataFrame:
-    return wh.read(RUN_LOG).select("run_id", "rows_inserted")
+    """The insert count of every refresh."""
+    return runs.log(wh).filter("job = 'refresh'").select("run_id", "rows_inserted")
+
+
+def _rewrite_target(wh: Warehouse, rows: DataFrame, job: str) -> DataFrame:
+    run = runs.new_number()
+    runs.finish(wh, [run], job)
+    return wh.replace(TARGET, rows.select(*TARGET_COLUMNS, F.lit(run).alias(RUN)), partition_by=[RUN])
 
 
 def upsert_target(wh: Warehouse, staging: DataFrame, as_of=None) -> DataFrame:
     """Replace the target with its upsert: matched keys renamed and stamped, the rest inserted."""
-    current = wh.read(TARGET)
-    upserted = M.target_upsert(current, staging, as_of).withColumn(MERGE_RUN, F.lit(0).cast("long"))
-    return wh.replace(TARGET, upserted, partition_by=[MERGE_RUN])
+    return _rewrite_target(wh, M.target_upsert(target_rows(wh), staging, as_of), "upsert")
+
+
+def restate_target(wh: Warehouse, staging: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Bring corrected amounts of redelivered lines into the target; returns annual sales as published and as restated.
+
+    Only the runs that hold a corrected line are written anew. Restating again changes nothing.
+    """
+    run = runs.new_number()
+    restated = M.restated(runs.rows_of(wh, TARGET), staging, as_of)
+    published, sales = F.sum("published_dollars").alias("published_sales"), F.sum("sale_dollars").alias("restated_sales")
+    by_year = restated.groupBy("store_name", "city", year_of("date").alias("yearly")).agg(published, sales)
+    wh.replace(RESTATEMENT, by_year)
+    held = runs.rewrite(wh, TARGET, restated.filter("corrected"), lambda rows: M.restated(rows, staging, as_of), run)
+    runs.finish(wh, [run], "restate", replaced={TARGET: held})
+    return wh.read(RESTATEMENT)
 
 
 def purge_key(wh: Warehouse, key_value: str, table_names: tuple[str, ...] = (TARGET, STAGING)) -> None:
     """Delete every row of one invoice key from each table, so a later merge cannot bring it back.
 
-    Each table is rewritten without the key into a new version folder and
-    swapped in; null keys stay.
+    Of a table with runs, only the runs that hold the key are written anew, and
+    their old partitions are cleared. Rows that leave staging become pending changes.
+    Null keys stay.
     """
+    run, replaced = runs.new_number(), {}
+    purged = F.col(KEY) == F.lit(key_value)
     for name in table_names:
-        current = wh.read(name)
-        parts = [c for c in (MERGE_RUN, LOAD_RUN) if c in current.columns]
-        wh.replace(name, M.purge_key(current, key_value, KEY), partition_by=parts)
+        if RUN not in wh.read(name).columns:
+            wh.replace(name, M.purge_key(wh.read(name), key_value, KEY))
+            continue
+        gone = runs.rows_of(wh, name).filter(purged)
+        if name == STAGING:
+            IJ.ensure_tables(wh)
+            runs.add_rows(wh, IJ.CHANGES, gone.withColumn("change_action", F.lit("DELETE")), run)
+        replaced[name] = runs.rewrite(wh, name, gone, lambda rows: M.purge_key(rows, key_value, KEY), run)
+    runs.finish(wh, [run], "purge", replaced=replaced)
+    for name, held in replaced.items():
+        wh.clear_partitions(name, RUN, held)
+
+
+def compact_target(wh: Warehouse, as_of: dt.datetime, retention: dt.timedelta) -> DataFrame:
+    """Fold the target's runs into few large ones, and remove versions that were replaced before ``as_of - retention``."""
+    runs.fold(wh, TARGET, [KEY, "date", "store_number", "item_number", "sale_dollars"])
+    wh.remove_versions(as_of - retention)
+    return target_rows(wh)
 
 
 # ---------------------------------------------------------------- fan-out of one change batch
 
 
-def fan_out_batch(batch: DataFrame, batch_id: int, wh: Warehouse, target: DataFrame) -> None:
-    """Feed one batch of changes into the annual summary and the consume table.
+def _consume(wh: Warehouse, changes: DataFrame, batch_id: int, run: int) -> None:
+    if not wh.exists(CONSUMED):
+        numbers = [T.StructField(c, T.LongType()) for c in (BATCH, RUN)]
+        wh.create_empty(CONSUMED, T.StructType(SALES_SCHEMA.fields + numbers), partition_by=[RUN])
+    runs.add_rows(wh, CONSUMED, C.change_data(changes).withColumn(BATCH, F.lit(int(batch_id)).cast("long")), run)
 
-    The summary is replaced from the target; the batch's change data is
-    written to the consume table's ``batch_id`` partition with dynamic
-    overwrite, so replaying a batch id writes nothing twice.
-    """
+
+def fan_out_batch(batch: DataFrame, batch_id: int, wh: Warehouse, target: DataFrame) -> None:
+    """Feed one batch of changes into the annual summary and the consume table, once for each batch id."""
+    if runs.finished(wh, "fan-out", batch_id):
+        return
+    run = runs.new_number()
     replace_annual_summary(wh, target)
-    if not wh.exists(CONSUMED):
-        wh.create_empty(CONSUMED, T.StructType(SALES_SCHEMA.fields + [T.StructField(BATCH, T.LongType())]),
-                        partition_by=[BATCH])
-    wh.overwrite_partitions(CONSUMED, C.change_data(batch).withColumn(BATCH, F.lit(int(batch_id)).cast("long")))
+    _consume(wh, batch, batch_id, run)
+    runs.finish(wh, [run], "fan-out", batch_id)
 
 
 def consumed_rows(wh: Warehouse) -> DataFrame:
-    return wh.read(CONSUMED).select(BATCH, *SALES_COLUMNS)
+    return runs.rows_of(wh, CONSUMED).select(BATCH, *SALES_COLUMNS)
 
 
 def fan_out_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,8 @@ onto what plain Spark offers:
 
 * **create** a table from a query: ``saveAsTable``, which refuses an
   existing table;
-* **append** rows by position: ``insertInto``;
-* **overwrite partitions** for idempotent batch writes: ``insertInto`` with
-  dynamic partition overwrite, so a replayed batch rewrites only its own
-  partition and never duplicates rows;
+* **append** rows by position: ``insertInto``. :mod:`decanter.plans.runs` makes
+  appends to several tables count together;
 * **replace** a table in full: write the new content to a fresh version
   folder, then repoint the table with ``ALTER TABLE ... SET LOCATION``.
   Readers resolve either the old or the new folder, never a mix, and the old
@@ -25,11 +23,12 @@ not outlive the process, a new process finds the tables again from that list.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -61,6 +60,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         self.database = database or f"decanter_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._find_tables()
@@ -76,7 +76,9 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def _version_path(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        self._written.add(path)
+        return path
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
@@ -133,20 +135,20 @@ class Warehouse:
     def create_empty(self, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
         return self.create(table, self.spark.createDataFrame([], schema), partition_by)
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows by column position, keeping duplicates."""
-        df.write.insertInto(self.name(table))
+    def append(self, table: str, df: DataFrame) -> int:
+        """Append rows by column position, keeping duplicates; returns how many there were."""
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
-
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay.
-
-        ``insertInto`` takes the overwrite mode from the session, so it is set
-        to dynamic for the duration of the write and then restored. The rows of
-        a streaming batch belong to a session of their own.
-        """
-        with setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            df.write.insertInto(self.name(table), overwrite=True)
+        return written.get["rows"]
+
+    def clear_partitions(self, table: str, column: str, values: list[int]) -> None:
+        """Remove the rows of whole partitions at once, by overwriting each with no rows."""
+        others = [f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(table).schema if f.name != column]
+        for value in values:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = {value}) SELECT {', '.join(others)} WHERE false"
+            )
         self.spark.catalog.refreshTable(self.name(table))
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -166,6 +168,26 @@ class Warehouse:
         self._list_version(table, path, partition_by)
         return self.read(table)
 
+    def superseded_versions(self, before: dt.datetime) -> DataFrame:
+        """``name`` and ``path`` of the versions that another one replaced before that time; never the current one."""
+        following = F.lead("saved_at").over(Window.partitionBy("name").orderBy("saved_at"))
+        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions")
+        return versions.withColumn("replaced_at", following).filter(F.col("replaced_at") < F.lit(before)).select("name", "path")
+
+    def remove_versions(self, before: dt.datetime) -> list[str]:
+        """Delete those of the superseded versions that this object wrote itself; returns their paths.
+
+        Versions of earlier processes are only listed by :meth:`superseded_versions`.
+        """
+        removed = []
+        for row in self.superseded_versions(before).collect():
+            if row["path"] in self._written:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(row["path"])
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self._written.discard(row["path"])
+                removed.append(row["path"])
+        return removed
+
     def partitions(self, table: str, column: str) -> DataFrame:
         """Distinct values of a partition column (answered from file paths, not data)."""
         return self.read(table).select(column).distinct()

@@ -2,9 +2,9 @@
 
 Progress lives in a checkpoint under the shared folder, so a stopped job
 restarts where it left off, and every sink is idempotent per micro-batch:
-``foreachBatch`` writers overwrite the partition named by the batch id, and
-the Parquet file sink commits through its own log. A replayed batch
-therefore writes nothing twice. By default a job takes what has arrived and
+what a ``foreachBatch`` writer adds belongs to one run, which is not repeated once it
+has finished, and the Parquet file sink commits through its own log. A
+replayed batch therefore writes nothing twice. By default a job takes what has arrived and
 stops; a run that finds nothing new runs no batch at all. With ``every``, such
 as ``"3 minutes"``, it stands instead and looks for new files at that interval.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from decanter.functions.columns import current_time
 from decanter.operators import analytics as A
 from decanter.operators import changes as C
-from decanter.operators import reports as R
 from decanter.plans import ingest_jobs as IJ
+from decanter.plans import runs
 from decanter.plans import table_jobs as TJ
 from decanter.plans.warehouse import Warehouse
 from decanter.schemas import SALES_SCHEMA, STAGING_SCHEMA
@@ -33,8 +34,6 @@ from decanter.session import ensure_utc, new_run_dir
 from decanter.sources import landing
 from decanter.sources import tables
 
-DIGEST = "status_digest"
-
 # Files older than this are still loaded: backfills arrive with old modification times.
 NO_AGE_LIMIT = "36500d"
 
@@ -130,16 +129,17 @@ def running_annual_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
                 recorded_root: str | None = None, load_time: dt.datetime | str | None = None,
-                every: str | None = None, data_files_only: bool = True) -> StreamingQuery:
-    """Load each file arriving in the landing folder into the staging table of ``wh``, once.
+                every: str | None = None, data_files_only: bool = True, destination: str = IJ.STAGING,
+                after_load: Callable[[int], object] | None = None) -> StreamingQuery:
+    """Load each file arriving in the landing folder into table ``destination`` of ``wh``, once.
 
     The file source remembers every path it has seen in its checkpoint, so a
     rewritten path is not reloaded and a restart skips loaded files; there is
     no age limit, so a file with an old modification time still loads. Files
-    that another load has recorded in the history are left out, so several
+    that another load has brought to the same table are left out, so several
     loads may share a warehouse if they run one after another. By default, files with
     only a header add no history row and remain in the backlog, as no data line
-    of theirs arrived.
+    of theirs arrived. ``after_load`` is called with the load's number whenever one has finished.
     """
     IJ.ensure_tables(wh)
     text = (
@@ -158,12 +158,18 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
             F.monotonically_increasing_id().alias("_row"),
             landing.line_text(F.col("value")).alias("line"),
         )
-        lines = landing.number_lines(IJ.lines_of_new_files(wh, raw, run))
-        IJ.write_load(wh, lines, run, current_time(load_time), data_files_only)
+        lines = landing.number_lines(IJ.lines_of_new_files(wh, raw, destination))
+        IJ.write_load(wh, lines, run, current_time(load_time), data_files_only, destination)
+        if after_load:
+            after_load(run)
 
     return _start(text.writeStream.foreachBatch(load), checkpoint, every)
 
 
+def _checkpoint_for(wh: Warehouse, landing_dir: str) -> str:
+    return f"{wh.root}/_loads/{uuid.uuid5(uuid.NAMESPACE_URL, landing_dir).hex[:12]}"
+
+
 def load_batch(spark: SparkSession, landing_dir: str, wh: Warehouse, load_time: dt.datetime | str | None = None,
                recorded_root: str | None = None) -> int:
     """Load every waiting file of the landing folder now; returns how many files were loaded.
@@ -173,10 +179,26 @@ def load_batch(spark: SparkSession, landing_dir: str, wh: Warehouse, load_time:
     """
     ensure_utc(spark)
     IJ.ensure_tables(wh)
-    before = wh.read(IJ.HISTORY).count()
-    checkpoint = f"{wh.root}/_loads/{uuid.uuid5(uuid.NAMESPACE_URL, landing_dir).hex[:12]}"
-    auto_ingest(spark, landing_dir, wh, checkpoint, recorded_root, load_time, data_files_only=False)
-    return wh.read(IJ.HISTORY).count() - before
+    before = IJ.load_history(wh).count()
+    auto_ingest(spark, landing_dir, wh, _checkpoint_for(wh, landing_dir), recorded_root, load_time, data_files_only=False)
+    return IJ.load_history(wh).count() - before
+
+
+def landing_to_summary(spark: SparkSession, landing_dir: str, wh: Warehouse, as_of: dt.datetime | str | None = None,
+                       recorded_root: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Take arriving files all the way: load them, merge them into the target, rebuild the summary and report.
+
+    Every load is followed by a refresh if changes of staging are pending, be they
+    loaded or made by hand. A refresh that an earlier process left open is done
+    first. Without new files or changes nothing is written.
+    """
+    ensure_utc(spark)
+    IJ.ensure_tables(wh)
+    TJ.refresh_if_changed(wh, runs.new_number(), as_of)
+    return auto_ingest(
+        spark, landing_dir, wh, _checkpoint_for(wh, landing_dir), recorded_root, as_of, every, data_files_only=False,
+        after_load=lambda run: TJ.refresh_if_changed(wh, run, as_of),
+    )
 
 
 # ---------------------------------------------------------------- gated refresh
@@ -184,22 +206,15 @@ def load_batch(spark: SparkSession, landing_dir: str, wh: Warehouse, load_time:
 
 def gated_refresh(spark: SparkSession, changes_path: str, staging: DataFrame, history: DataFrame, wh: Warehouse,
                   checkpoint: str, as_of: dt.datetime | str | None = None, every: str | None = None) -> StreamingQuery:
-    """Refresh only when changes are pending: merge, summarise, consume, log and report.
+    """Refresh only when files of changes arrive under ``changes_path``: merge, summarise, consume, log and report.
 
-    Each micro-batch of pending changes triggers one refresh with a run number
-    of its own: the merge appends its inserted rows as that run's target
-    partition, the summary is rebuilt from the whole target, the batch's
-    change data goes to the consume table, the insert count to the run log,
-    and the status digest is replaced. With no pending changes no batch runs.
+    Each micro-batch of changes triggers one refresh with a number of its own.
+    Without new changes no batch runs.
     """
     stream = _file_stream(spark).schema(_changes_schema(spark, changes_path)).parquet(changes_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        run = run_number(spark, batch_id)
-        count = TJ.refresh_target(wh, staging, run, as_of)
-        TJ.fan_out_batch(batch, run, wh, TJ.target_rows(wh))
-        counted = spark.createDataFrame([(count,)], "rows_inserted long")
-        wh.replace(DIGEST, R.run_digest(counted, history, as_of))
+        TJ.refresh(wh, staging, batch, history, run_number(spark, batch_id), as_of)
 
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, every)
 

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["invoice_lines", "target_lines", "pending_changes", "landing_lines", "landing_files", "copy_history"]
+TABLES = ["invoice_lines", "target_lines", "pending_changes", "landing_lines", "landing_files", "copy_history",
+          "corrected_lines", "repriced_lines"]
 
 
 def data_root() -> str:

@@ -31,6 +31,7 @@ CASES = [
     (J.status_report, J.STATUS_REPORT_SQL),
     (J.format_load_time_job, J.FORMAT_LOAD_TIME_SQL),
     (J.add_days_job, J.ADD_DAYS_SQL),
+    (J.current_time_job, J.CURRENT_TIME_SQL),
     (J.daily_load_status, J.DAILY_LOAD_STATUS_SQL),
     (J.reloaded_files, J.RELOADED_FILES_SQL),
     (J.ingest_backlog, J.INGEST_BACKLOG_SQL),

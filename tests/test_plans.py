@@ -41,3 +41,10 @@ def test_merge_reads_only_the_target_key(spark, sf_dir):
 def test_store_lookup_pushes_the_name(spark, sf_dir):
     plan = _plan(L.store_sales_lookup(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(store_name), EqualTo(store_name," in plan
+
+
+def test_median_prices_leave_tasks_as_counts(spark, sf_dir):
+    """The lines of an item are never gathered: what is shuffled first are partial counts for each price."""
+    plan = _plan(S.vendor_price_drift(spark, sf_dir))
+    first_exchange = plan[plan.rindex("Exchange"):]
+    assert "partial_count" in first_exchange and "state_bottle_retail" in first_exchange

@@ -8,7 +8,7 @@ import math
 import numpy as np
 
 from decanter.functions.columns import normalized_name
-from decanter.operators.stores import forecast_next_month, sales_line_anomalies, store_entities
+from decanter.operators.stores import forecast_next_month, sales_line_anomalies, store_entities, store_name_history
 from decanter.plans import summaries as S
 from decanter.schemas import STAGING_SCHEMA
 from tests.conftest import duck
@@ -100,6 +100,12 @@ def test_an_unfinished_month_is_the_one_forecast(spark):
     assert out["S"]["forecast_sales"] == 10.0 and out["NEW"]["forecast_sales"] is None
 
 
+def test_a_mistyped_date_does_not_move_the_forecast(spark):
+    rows = [{"store_number": s, "date": dt.date(y, 4, 30), "sale_dollars": v} for s, y, v in [("S", 2023, 10.0), ("T", 2204, 1.0)]]
+    out = forecast_next_month(_staging(spark, rows), dt.datetime(2023, 5, 2)).collect()
+    assert [(r["store_number"], r["forecast_month"], r["forecast_sales"]) for r in out] == [("S", dt.date(2023, 5, 1), 10.0)]
+
+
 def test_forecast_job_covers_every_store(spark, sf_dir):
     stores = {r[0] for r in duck(sf_dir).execute(
         "SELECT DISTINCT store_number FROM target_lines WHERE store_number IS NOT NULL AND date IS NOT NULL").fetchall()}
@@ -108,6 +114,14 @@ def test_forecast_job_covers_every_store(spark, sf_dir):
     assert all(r["forecast_sales"] is None or r["forecast_sales"] >= 0 for r in got)
 
 
+def test_a_returning_name_opens_no_new_period(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [{"store_number": "1", "store_name": n, "loaded_at": day(d)}
+            for d, n in [(1, "Old  Name "), (1, "TWIN"), (3, "new name"), (5, "OLD NAME"), (5, "NEW NAME"), (7, None)]]
+    got = {(r["name"], r["valid_from"], r["valid_to"]) for r in store_name_history(_staging(spark, rows * 2)).collect()}
+    assert got == {("OLD NAME", day(1), day(3)), ("TWIN", day(1), day(3)), ("NEW NAME", day(3), None)}
+
+
 def test_anomalies_match_brute_force(spark):
     rows = []
     for i in range(8):

@@ -24,6 +24,9 @@ CASES = [
     (S.duplicate_invoice_keys, S.DUPLICATE_INVOICE_KEYS_SQL),
     (S.staging_target_reconciliation, S.STAGING_TARGET_RECONCILIATION_SQL),
     (S.store_name_conflicts, S.STORE_NAME_CONFLICTS_SQL),
+    (S.store_name_history, S.STORE_NAME_HISTORY_SQL),
+    (S.store_monthly_share, S.STORE_MONTHLY_SHARE_SQL),
+    (S.vendor_price_drift, S.VENDOR_PRICE_DRIFT_SQL),
     (L.table_scan, L.TABLE_SCAN_SQL),
     (L.year_of, L.YEAR_OF_SQL),
     (L.filter_year, L.FILTER_YEAR_SQL),
