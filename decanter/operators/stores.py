@@ -134,20 +134,21 @@ def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5) -> DataFram
         "invoice_and_item_number", "store_number", "item_number", "date", "bottles_sold", "sale_dollars",
         F.when(F.col("bottles_sold") != 0, F.col("sale_dollars") / F.col("bottles_sold")).alias("unit_price"),
     )
-    priced = lines.filter(F.col("unit_price").isNotNull() & F.col("item_number").isNotNull())
+    sold = lines.filter(F.col("item_number").isNotNull())
     quartiles = F.percentile_approx("unit_price", [0.25, 0.5, 0.75], 10000)
-    in_store = priced.filter(F.col("store_number").isNotNull()).groupBy("store_number", "item_number").agg(
-        F.count(F.lit(1)).alias("_n"), quartiles.alias("_own"))
-    everywhere = priced.groupBy("item_number").agg(quartiles.alias("_all"))
+    in_store = sold.groupBy("store_number", "item_number").agg(
+        F.count(F.when(F.col("store_number").isNotNull(), F.col("unit_price"))).alias("_n"), quartiles.alias("_own"))
+    everywhere = sold.groupBy("item_number").agg(quartiles.alias("_all"))
+    # One row per store and item, so the lines are joined once, and a pair with many lines can be split over tasks.
+    usual = in_store.join(everywhere, "item_number").withColumnsRenamed({"store_number": "_store", "item_number": "_item"})
 
     def blended(value: Callable[[Column], Column]) -> Column:
-        n = F.coalesce("_n", F.lit(0))
         own = F.coalesce(value(F.col("_own")), F.lit(0.0))
-        return (n * own + ITEM_WEIGHT * value(F.col("_all"))) / (n + ITEM_WEIGHT)
+        return (F.col("_n") * own + ITEM_WEIGHT * value(F.col("_all"))) / (F.col("_n") + ITEM_WEIGHT)
 
     spread = blended(lambda q: (q[2] - q[0]) / 1.349)
     scored = (
-        lines.join(in_store, ["store_number", "item_number"], "left").join(everywhere, "item_number", "left")
+        lines.join(usual, F.col("store_number").eqNullSafe(F.col("_store")) & (F.col("item_number") == F.col("_item")), "left")
         .withColumn("usual_unit_price", blended(lambda q: q[1]))
         .withColumn("_spread", F.greatest(spread, LEAST_SPREAD * F.abs("usual_unit_price"), F.lit(0.01)))
         .withColumn("robust_z", (F.col("unit_price") - F.col("usual_unit_price")) / F.col("_spread"))
@@ -166,7 +167,6 @@ def sales_line_anomalies(staging: DataFrame, threshold: float = 3.5) -> DataFram
     )
 
 
-
 def store_name_history(staging: DataFrame) -> DataFrame:
     """When each store number went by each name: from the first load with the name to the next new name.
 

@@ -114,10 +114,10 @@ def ensure_tables(warehouse: Warehouse) -> None:
             warehouse.create_empty(name, T.StructType([*fields, field(runs.RUN, number)]), partition_by=[runs.RUN])
 
 
-def lines_of_new_files(warehouse: Warehouse, raw: DataFrame, destination: str = STAGING) -> DataFrame:
-    """The lines whose file no load has brought to ``destination`` yet."""
+def new_files(warehouse: Warehouse, files: DataFrame, destination: str = STAGING) -> DataFrame:
+    """Those of ``files`` that no load has brought to ``destination`` yet."""
     loaded = runs.rows_of(warehouse, HISTORY).filter(F.col("destination") == destination).select("file_path")
-    return raw.join(loaded, "file_path", "left_anti")
+    return files.join(loaded, "file_path", "left_anti")
 
 
 def write_load(warehouse: Warehouse, lines: DataFrame, load_id: int, load_time: Column,

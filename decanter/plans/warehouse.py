@@ -46,12 +46,12 @@ VERSIONS = "name string, path string, columns string, partitions string, saved_a
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """A session setting for the duration of a statement."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        spark.conf.unset(key) if previous is None else spark.conf.set(key, previous)
 
 
 class Warehouse:

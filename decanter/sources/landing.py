@@ -1,17 +1,11 @@
 """The landing folder: listing its files and reading their lines with line numbers.
 
-CSV has no row index, and a file may be split across tasks, so line numbers
-are rebuilt without a shuffle:
-
-1. the text source reads every split; each row carries its file, the start
-   offset of its split, and ``monotonically_increasing_id()``, which counts
-   rows consecutively within a task;
-2. a small aggregate gives each split its first row id and row count, and a
-   window over the splits of each file (one row per split) turns counts into
-   the number of lines before the split;
-3. each line's number is that offset plus its distance from the split's first
-   row id. The split table has one row per file split; Spark broadcasts it
-   only while it is small.
+CSV has no row index, so line numbers are made while reading, without moving the lines:
+
+* A file of up to ``WHOLE_BYTES`` is read as one text and cut into lines inside its task.
+* A larger file is split over tasks. Each line carries its file, the start of
+  its split and ``monotonically_increasing_id()``, which counts rows within a task.
+  A small aggregate with one row per split turns these into line numbers.
 
 Only a newline ends a line. A carriage return before it is part of the line
 break; one elsewhere is part of the line.
@@ -23,9 +17,14 @@ prefix in every reported path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Files up to this size are read as one text.
+WHOLE_BYTES = 16 << 20
+
 
 def _relative(path: Column, landing_dir: str) -> Column:
     """The part of a reported path after the landing folder."""
@@ -86,20 +85,32 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 def line_text(value: Column) -> Column:
     """A line without the carriage return before its newline; one inside the line is part of it."""
-    return F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
+    return F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
-def scan_with_positions(text: DataFrame, landing_dir: str, recorded_root: str | None) -> DataFrame:
-    """Attach file, split start and row id to the rows of a text scan (batch or stream)."""
-    return text.select(
-        recorded_path(decoded_path(F.col("_metadata.file_path")), landing_dir, recorded_root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        line_text(F.col("value")).alias("line"),
-    )
+def exact_path(path: str) -> str:
+    """A path for Spark's readers that means this one file, whatever characters its name has."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
 
+def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None,
+               files: list[str] | None = None) -> DataFrame:
+    """Every physical line under ``landing_dir``, or of these ``files`` in it, as (file_path, line_number, line)."""
+    source = landing_dir if files is None else [exact_path(path) for path in files]
+    size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
+    name = recorded_path(decoded_path(path), landing_dir, recorded_root).alias("file_path")
+    reader = spark.read.option("recursiveFileLookup", "true")
 
-def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None) -> DataFrame:
-    """Every physical line under ``landing_dir`` as (file_path, line_number, line)."""
-    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(landing_dir)
-    return number_lines(scan_with_positions(text, landing_dir, recorded_root))
+    text = reader.text(source, wholetext=True).filter(size <= WHOLE_BYTES).select(name, F.split("value", "\n").alias("lines"))
+    # What follows the last newline is a line only if it has characters.
+    filled = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+    lines = text.select("file_path", F.posexplode(filled).alias("place", "line")).select(
+        "file_path", (F.col("place") + 1).cast("long").alias("line_number"), line_text(F.col("line")).alias("line")
+    )
+    large = reader.option("lineSep", "\n").text(source).filter(size > WHOLE_BYTES)
+    if not large.take(1):
+        return lines
+    return lines.union(number_lines(large.select(
+        name, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+        line_text(F.col("value")).alias("line"),
+    )))

@@ -37,6 +37,9 @@ from decanter.sources import tables
 # Files older than this are still loaded: backfills arrive with old modification times.
 NO_AGE_LIMIT = "36500d"
 
+# Files that one load takes at most; the next load follows at once.
+FILES_PER_LOAD = 10_000
+
 
 def file_glob(path: str) -> str:
     """A glob matching exactly one file, as the file stream source wants a folder or a glob."""
@@ -142,28 +145,27 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
     of theirs arrived. ``after_load`` is called with the load's number whenever one has finished.
     """
     IJ.ensure_tables(wh)
-    text = (
-        _file_stream(spark).format("text")
+    # The file's content is not selected here, so this stream only finds the files.
+    arrivals = (
+        _file_stream(spark).format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
+        .option("maxFilesPerTrigger", FILES_PER_LOAD)
         .load(landing_dir)
-        .select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
+        .select("path")
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run = run_number(spark, batch_id)
-        raw = batch.select(
-            landing.recorded_path(landing.decoded_path(F.col("_path")), landing_dir, recorded_root).alias("file_path"),
-            "_block",
-            F.monotonically_increasing_id().alias("_row"),
-            landing.line_text(F.col("value")).alias("line"),
-        )
-        lines = landing.number_lines(IJ.lines_of_new_files(wh, raw, destination))
-        IJ.write_load(wh, lines, run, current_time(load_time), data_files_only, destination)
+        named = batch.withColumn("file_path", landing.recorded_path(F.col("path"), landing_dir, recorded_root))
+        files = [row["path"] for row in IJ.new_files(wh, named, destination).collect()]
+        if files:
+            lines = landing.read_lines(spark, landing_dir, recorded_root, files)
+            IJ.write_load(wh, lines, run, current_time(load_time), data_files_only, destination)
         if after_load:
             after_load(run)
 
-    return _start(text.writeStream.foreachBatch(load), checkpoint, every)
+    return _start(arrivals.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def _checkpoint_for(wh: Warehouse, landing_dir: str) -> str:

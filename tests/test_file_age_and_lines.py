@@ -6,6 +6,8 @@ import os
 import shutil
 import time
 
+from decanter.plans.warehouse import setting
+from decanter.sources import landing
 from decanter.sources.landing import read_lines
 from decanter.streaming.jobs import consume_changes
 
@@ -25,3 +27,21 @@ def test_only_a_newline_ends_a_line(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"head\r\nA\rB\nlast\r\n")
     got = [(r.line_number, r.line) for r in read_lines(spark, str(tmp_path)).orderBy("line_number").collect()]
     assert got == [(1, "head"), (2, "A\rB"), (3, "last")]
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path, monkeypatch):
+    texts = {"a[1].csv": "h\nx\n\ny", "b c.csv": "h\n", "d.csv": "\n\n", "e.csv": "h\n" + "line\n" * 400}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    expected = {(name, i + 1, line) for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n"))}
+
+    def read(files=None):
+        lines = read_lines(spark, str(tmp_path), "", files)
+        return lines, {(r.file_path.strip("/"), r.line_number, r.line) for r in lines.collect()}
+
+    lines, got = read()
+    assert got == expected and "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert read([str(tmp_path / "a[1].csv")])[1] == {line for line in expected if line[0] == "a[1].csv"}
+    monkeypatch.setattr(landing, "WHOLE_BYTES", 100)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "300b"):
+        assert read()[1] == expected

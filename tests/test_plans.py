@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+
 import pytest
+from pyspark.sql import functions as F
 
+from decanter.operators.stores import sales_line_anomalies
 from decanter.plans import lookups as L
 from decanter.plans import merge_jobs as J
 from decanter.plans import summaries as S
+from decanter.plans.warehouse import setting
 
 
 def _plan(df) -> str:
@@ -48,3 +53,16 @@ def test_median_prices_leave_tasks_as_counts(spark, sf_dir):
     plan = _plan(S.vendor_price_drift(spark, sf_dir))
     first_exchange = plan[plan.rindex("Exchange"):]
     assert "partial_count" in first_exchange and "state_bottle_retail" in first_exchange
+
+
+def test_lines_meet_usual_prices_in_one_join_that_can_be_split(spark, sf_dir):
+    """A store and item with most of the lines: adaptive execution deals them over several tasks."""
+    big = S.tables.staging(spark, sf_dir).withColumns({"store_number": F.lit("1"), "item_number": F.lit("1")})
+    small = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "64k",
+             "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    with contextlib.ExitStack() as stack:
+        for name, value in small.items():
+            stack.enter_context(setting(spark, f"spark.sql.{name}", value))
+        flagged = sales_line_anomalies(big.union(S.tables.staging(spark, sf_dir)))
+        flagged.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(flagged)
