@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from decanter.llm.text import slices
 from decanter.llm.token_counts import byte_characters, special_ids
@@ -139,6 +140,17 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     )
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding, vocabulary: str) -> np.ndarray:
+    """The ids of ``text`` in ``encoding``, made from ``vocabulary``. The fast engine gives up on about a million white-space characters in a row; the slower library does not."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -179,7 +191,7 @@ def packed_sequences(
         return pa.RecordBatch.from_pydict(arrays), first + 1 + max((p[3] for p in pieces), default=-1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(vocabulary).encode_to_numpy
+        encoding = byte_level_encoding(vocabulary)
         next_sequence = TaskContext.get().partitionId() << 40
         documents, ids, total = [], [], 0
         id_type = pa.int64()
@@ -187,7 +199,7 @@ def packed_sequences(
             id_type = batch.column("id").type
             documents += batch.column("id").to_pylist()
             texts = batch.column("text").to_pylist()
-            encoded = [np.append(encode(t or "", allowed_special="all"), np.uint32(SEPARATOR)) for t in texts]
+            encoded = [np.append(token_ids(t or "", encoding, vocabulary), np.uint32(SEPARATOR)) for t in texts]
             ids += encoded
             total += sum(map(len, encoded))
             if total >= BLOCK_IDS:

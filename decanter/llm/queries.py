@@ -72,18 +72,28 @@ def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_whole_rows(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with a key for each row, and all columns in ``row``, where no name can clash with an operator's own."""
+    return with_row_keys(documents.select("doc_id", "text", F.struct("*").alias("row")))
+
+
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is not among ``keys``."""
+    return without_ids(rows, keys.select("_key"), "_key").select("row.*")
+
+
 def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` without those that the quality rules reject."""
-    keyed = with_row_keys(documents)
+    keyed = _with_whole_rows(documents)
     verdicts = quality_rules.judge(keyed, read_table(spark, tables_dir, "labels"), key_col="_key")
-    return without_ids(keyed, verdicts.filter("NOT kept").select("_key"), "_key").drop("_key")
+    return _without_keys(keyed, verdicts.filter("NOT kept"))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` with one row of each group of equal texts."""
-    keyed = with_row_keys(documents)
+    keyed = _with_whole_rows(documents)
     found = exact_dedup.duplicate_groups(keyed, key_col="_key")
-    return without_ids(keyed, found.filter("NOT kept").select("_key"), "_key").drop("_key")
+    return _without_keys(keyed, found.filter("NOT kept"))
 
 
 def pack_for_training(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -105,9 +115,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` without passages that an earlier one has; one with nothing left goes."""
-    left = passages.without_repeats(with_row_keys(documents), "_key")
+    left = passages.without_repeats(_with_whole_rows(documents), "_key")
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return left.filter(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.filter(~emptied).select(*[changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +128,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_similar_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """``documents`` with the first one of each group of near duplicates."""
-    keyed = with_row_keys(documents)
+    keyed = _with_whole_rows(documents)
     found = near_dedup.near_duplicates(keyed, "_key")
-    return without_ids(keyed, found.filter("_key <> component_id").select("_key"), "_key").drop("_key")
+    return _without_keys(keyed, found.filter("_key <> component_id"))
 
 
 def _scored(spark: SparkSession, tables_dir: str, scores: Callable, folds: int, held_out_fold: int) -> DataFrame:

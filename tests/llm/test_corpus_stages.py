@@ -83,3 +83,14 @@ def test_keys_follow_ids_and_stay_the_same(spark):
     assert len(first) == len({key for key, _ in first.values()}) == 400
     assert [i for _, i in sorted(first.values(), key=lambda x: x[0])] == [i for i in range(1, 40) for _ in range(10)] + [None] * 10
     assert {r.text: (r._key, r.doc_id) for r in keyed.repartition(3).collect()} == first
+
+
+@pytest.mark.parametrize("keep", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_columns_of_any_name_pass_through(spark, tmp_path, keep):
+    names = ["_key", "_bits", "_bucket", "_maybe", "_first", "n_removed", "row", "kept", "label", "doc", "words"]
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(i, prose(i % 3), 7, *[f"{c}{i}" for c in names]) for i in range(3)]
+    table = spark.createDataFrame(rows, ", ".join([SCHEMA, *(f"{c} string" for c in names)]))
+    left = keep(spark, table, str(tmp_path))
+    assert left.columns == table.columns
+    assert sorted(tuple(r)[3:] for r in left.collect()) == sorted(r[3:] for r in rows)

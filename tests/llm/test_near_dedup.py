@@ -8,9 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from decanter.llm import queries
+from decanter.llm import near_dedup, queries
 from decanter.llm.links import components
-from decanter.llm.near_dedup import near_duplicates, signatures
+from decanter.llm.near_dedup import near_duplicates, signatures, sketches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -96,3 +96,38 @@ def test_query_matches_all_pairs(spark, sf_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in queries.similar_documents(spark, sf_dir).collect()}
     assert got == {doc_id: e for (doc_id, _), e in zip(rows, expected(rows), strict=True)}
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_elements():
+    pick = np.random.default_rng(3)
+    for size in (1, 30, 400, 3_000):
+        both = pick.integers(0, 1 << 63, size, np.uint64)
+        sets = [np.unique(np.concatenate([both, pick.integers(0, 1 << 63, n, np.uint64)])) for n in (0, 1, size // 5, size)]
+        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        made = sketches(np.concatenate(sets), owners, len(sets))
+        for i, one in enumerate(sets):
+            for j, other in enumerate(sets):
+                differing = sum(int(x).bit_count() for x in (made[i] ^ made[j]).view(np.uint64))
+                assert differing <= len(np.setxor1d(one, other)) and (differing > 0 or i == j or size == 1 or len(np.setxor1d(one, other)) < 9)
+
+
+def test_a_family_of_barely_similar_texts_moves_few_sets(spark, monkeypatch):
+    """Made-up texts that share most of their shingles: each shares rare ones with many, and none is similar to another."""
+    common, pick, moved = [f"w{i}" for i in range(300)], random.Random(6), []
+    verify = near_dedup._verified
+
+    def counting(pairs, texts):
+        moved.append(pairs.count())
+        return verify(pairs, texts)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    rows = []
+    for i in range(300):
+        text = list(common)
+        for place in pick.sample(range(0, 300, 10), 5):
+            text[place] = f"own{i}-{place}"
+        rows.append((i, " ".join(text)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
+    assert got == {doc_id: e for (doc_id, _), e in zip(rows, expected(rows), strict=True)}
+    assert sum(moved) < 20 * len(rows)

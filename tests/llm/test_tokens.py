@@ -92,3 +92,10 @@ def test_empty_tables(spark):
     assert token_counts(rows, queries.vocabulary("byte_bpe_50k.json")).count() == 0
     assert encode_decode(rows, queries.vocabulary("word_bpe_49k.json")).count() == 0
     assert packed_sequences(rows, queries.vocabulary("byte_bpe_50k.json")).count() == 0
+
+
+def test_millions_of_spaces_are_packed(spark):
+    text = "a" + " " * 3_000_000 + "b"
+    pieces = packed_sequences(rows_of(spark, [text]), queries.vocabulary("byte_bpe_50k.json"))
+    longest = pieces.groupBy("doc_id").sum("length").agg({"sum(length)": "max"}).first()[0]
+    assert longest == len(library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids) + 1
