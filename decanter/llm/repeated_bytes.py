@@ -1,12 +1,15 @@
-"""Removing byte strings that occur more than once anywhere in the corpus.
-
-Every string of ``LENGTH`` bytes is represented by the smallest hash among the
-short grams in it. Equal strings have equal representatives, and neighbouring
-strings mostly share theirs, so few representatives stand for the whole text.
-
-1. Representatives that occur at two places or more mark the text around them.
-2. Only strings there are compared, by 64-bit hash, wherever they start.
-3. Every byte that a repeated string covers is removed, in all its copies.
+"""Removing byte strings that occur more than once anywhere in the corpus, by sorting suffixes.
+
+Only suffixes that can share ``length`` bytes have to meet. Every string of that length is
+represented by the smallest hash among the short grams in it, and equal strings have equal
+representatives. Neighbouring strings mostly share theirs; such a stretch of text is a segment.
+
+1. Texts are cut into segments, and segments with a representative that no other has drop out.
+2. Segments that occur twice as a whole are repeated throughout. One copy of each stays.
+3. The different segments of a representative go to the same shard. There all suffixes are
+   sorted by induction (:mod:`decanter.llm.suffix_order`), and neighbours that share
+   ``length`` bytes are repeated. The number of shards follows the bytes to sort.
+4. Every byte that a repeated string covers is removed, in all its copies.
 """
 
 from __future__ import annotations
@@ -18,14 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decanter.llm.passages import CELLS, NO_ID, bucket_bits, by_document, cells, held_hashes, ids_of
+from decanter.llm.row_keys import with_row_keys
 from decanter.llm.sieve import bitmap_of, with_maybe
+from decanter.llm.suffix_order import repeated_starts
 from decanter.llm.text import BYTE_VALUES, run_hashes, slices, text_bytes
-from decanter.session import shared_dir
+from decanter.session import new_run_dir
 
 LENGTH = 400
 GRAM = 64
 SLICE = 1 << 20
+#: Bytes whose suffixes are sorted at once.
+SHARD_BYTES = 2 << 20
+
+SEGMENTS = "representative long, content long, key long, start long, strings long, recurs boolean"
+RANGES = "key long, start long, strings long"
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -47,22 +56,25 @@ def _strings(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return BYTE_VALUES[data], owners, bounds, fits[: max(0, len(data) - length + 1)]
 
 
-def _representatives(values: np.ndarray, fits: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of grams that represent a string, and their hashes."""
+def _segments(values: np.ndarray, fits: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Representative, first string and number of strings of every segment, and whether its representative recurs in it."""
     if not fits.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     starts = np.arange(len(values) - gram + 1)
     grams = run_hashes(values, starts, starts + gram)
     width = length - gram + 1
-    least = np.where(fits, sliding(np.minimum, grams, width), np.uint64(0))
+    least = sliding(np.minimum, grams, width)
+    starts = np.flatnonzero(fits)
+    new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(least[starts], prepend=~least[starts[:1]]) != 0))
+    first, strings = starts[new], np.diff(new, append=len(starts))
+    # Places of grams that represent some string, in the order of their hashes.
     edge = np.zeros(width - 1, np.uint64)
-    places = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), width) == grams)
-    return places, grams[places]
-
-
-def _twice(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    same = hashes[1:] == hashes[:-1]
-    return hashes, np.append(same, False) | np.append(False, same)
+    places = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, np.where(fits, least, np.uint64(0)), edge]), width) == grams)
+    hashes, number = np.unique(grams[places], return_inverse=True)
+    ordered = np.sort(number * len(values) + places)
+    begin = np.searchsorted(hashes, least[first]) * len(values) + first
+    within = np.searchsorted(ordered, begin + strings + width - 1) - np.searchsorted(ordered, begin)
+    return least[first], first, strings, within > 1
 
 
 def without_repeated_bytes(
@@ -74,59 +86,96 @@ def without_repeated_bytes(
     ones do no harm. A null text is empty. A repeated row loses all strings of
     the given length, as its copy does. ``kept`` may cut a character in two.
     """
-    shared_dir(documents.sparkSession)
-    bits = bucket_bits(documents, text_col)
-    texts = documents.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc"), F.col(text_col).alias("text")
-    )
-    bucket = lambda hashes: (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    spark = documents.sparkSession
+    texts = with_row_keys(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "key")
+
+    def saved(rows: DataFrame, label: str) -> DataFrame:
+        folder = new_run_dir(spark, label)
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
 
-    def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
-            values, owners, _, fits = _strings(batch.column("text"), length)
-            places, hashes = _representatives(values, fits, length, gram)
-            # The smallest hashes are chosen, so their first bits are not evenly spread.
-            yield cells(hashes, bucket(hashes * np.uint64(0x9E3779B97F4A7C15)), owners[places], ids_of(batch))
+            values, owners, bounds, fits = _strings(batch.column("text"), length)
+            hashes, first, strings, recurs = _segments(values, fits, length, gram)
+            content = run_hashes(values, first, first + strings + length - 1)
+            keys = batch.column("key").to_numpy()[owners[first]]
+            columns = [hashes.view(np.int64), content.view(np.int64), keys, first - bounds[owners[first]], strings, recurs]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in SEGMENTS.split(", ")])
+
+    segments = saved(texts.select("key", "text").mapInArrow(segment, SEGMENTS), "segments")
+    met = segments.groupBy("representative").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs")).filter("n > 1 OR recurs")
+    shared = segments.join(met.select("representative"), "representative", "left_semi")
+    # One row is kept for each content; which one does not matter, as the bytes are the same.
+    contents = saved(
+        shared.groupBy("representative", "content").agg(
+            F.count("*").alias("copies"), F.max("recurs").alias("recurs"), *[F.first(c).alias(c) for c in ("key", "start", "strings")]
+        ),
+        "contents",
+    )
+    whole = segments.join(contents.filter("copies > 1").select("representative", "content"), ["representative", "content"], "left_semi")
 
-    shared = by_document(texts.mapInArrow(represent, CELLS), bits, np.uint64, _twice).checkpoint()
+    open_ = F.col("copies") == 1
+    unsettled = contents.groupBy("representative").agg(
+        F.count("*").alias("n"), F.max(open_).alias("open"), F.max(open_ & F.col("recurs")).alias("recurs")
+    ).filter("open AND (n > 1 OR recurs)")
+    to_sort = saved(contents.join(unsettled.select("representative"), "representative", "left_semi"), "unsettled")
+    total = to_sort.agg(F.sum(F.col("strings") + length)).first()[0] or 0
+    shards = total // SHARD_BYTES + 1
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
-            values, owners, _, fits = _strings(batch.column("text"), length)
-            places, hashes = _representatives(values, fits, length, gram)
-            marks = np.zeros(len(values) + 1, np.int64)
-            marks[places + 1] = held_hashes(hashes, owners[places], batch.column("found"), np.uint64)
-            before = np.cumsum(marks)
-            starts = np.flatnonzero(fits)
-            starts = starts[before[starts + length - gram + 1] > before[starts]]
-            hashes = run_hashes(values, starts, starts + length)
-            yield cells(hashes, bucket(hashes), owners[starts], ids_of(batch))
-
-    marked = with_maybe(texts, bitmap_of(shared.select("doc")), F.col("doc")).filter("_maybe").select("doc", "text").join(shared, "doc")
-    repeated = by_document(marked.mapInArrow(compare, CELLS), bits, np.uint64, _twice).checkpoint()
+            data, bounds = text_bytes(batch.column("text"))
+            places = batch.column("places")
+            parts = places.flatten()
+            owners = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+            begin = parts.field("start").to_numpy() + bounds[owners]
+            end = begin + parts.field("strings").to_numpy() + length - 1
+            pieces = pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary())
+            keys = pa.array(batch.column("key").to_numpy()[owners])
+            columns = [parts.field("shard"), keys, parts.field("start"), parts.field("open"), pieces]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "key", "start", "open", "piece"])
+
+    def sort_shard(rows: pa.Table) -> pa.Table:
+        pieces = rows.column("piece").to_pylist()
+        begins = np.cumsum([0] + [len(p) + 1 for p in pieces])
+        found = repeated_starts(pieces, length)
+        owners = np.searchsorted(begins, found, "right") - 1
+        new = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0))
+        strings, first, owners = np.diff(new, append=len(found)), found[new], owners[new]
+        keys, starts, undecided = (rows.column(c).to_numpy()[owners] for c in ("key", "start", "open"))
+        ranges = pa.table({"key": keys, "start": starts + first - begins[owners], "strings": strings})
+        return ranges.filter(pa.array(undecided.astype(bool)))
+
+    place = F.struct(F.pmod(F.xxhash64("representative"), F.lit(shards)).alias("shard"), "start", "strings", open_.alias("open"))
+    by_text = to_sort.groupBy("key").agg(F.collect_list(place).alias("places"))
+    sources = with_maybe(texts.select("key", "text"), bitmap_of(to_sort.select("key")), F.col("key")).filter("_maybe")
+    pieces = sources.select("key", "text").join(by_text, "key").mapInArrow(cut_out, "shard long, key long, start long, open boolean, piece binary")
+    in_part = pieces.groupBy("shard").applyInArrow(sort_shard, RANGES)
+    repeated = saved(whole.select("key", "start", "strings").union(in_part), "repeated")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
-            values, owners, bounds, fits = _strings(batch.column("text"), length)
-            starts = np.flatnonzero(fits)
-            hashes = run_hashes(values, starts, starts + length)
-            starts = starts[held_hashes(hashes, owners[starts], batch.column("found"), np.uint64)]
-            depth = np.zeros(len(values) + 1, np.int64)
-            depth[starts] += 1
-            depth[starts + length] -= 1
+            data, bounds = text_bytes(batch.column("text"))
+            ranges = batch.column("ranges")
+            parts = ranges.flatten()
+            begin = parts.field("start").to_numpy() + np.repeat(bounds[:-1], ranges.value_lengths().fill_null(0).to_numpy())
+            depth = np.zeros(len(data) + 1, np.int64)
+            np.add.at(depth, begin, 1)
+            np.add.at(depth, begin + parts.field("strings").to_numpy() + length - 1, -1)
             gone = np.cumsum(depth[:-1]) > 0
-            data = text_bytes(batch.column("text"))[0]
             rows = [(gone[a:b], data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             spans = [int(g[:1].sum() + (g[1:] & ~g[:-1]).sum()) for g, _ in rows]
             numbers = [[len(g) for g, _ in rows], [int(g.sum()) for g, _ in rows], spans]
             columns = [batch.column("id"), *(pa.array(n, pa.int64()) for n in numbers), pa.array([d[~g].tobytes() for g, d in rows], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    split = with_maybe(texts, bitmap_of(repeated.select("doc")), F.col("doc"))
+    split = with_maybe(texts, bitmap_of(repeated.select("key")), F.col("key"))
     kind = texts.schema["id"].dataType.simpleString()
     none = F.lit(0).cast("long")
-    whole = F.coalesce("text", F.lit("")).cast("binary")
-    untouched = split.filter("NOT _maybe").select("id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), whole.alias("kept"))
-    touched = split.filter("_maybe").join(repeated, "doc", "left").select("id", "text", "found")
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    untouched = split.filter("NOT _maybe").select("id", F.octet_length(data).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), data.alias("kept"))
+    ranges = repeated.groupBy("key").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
+    touched = split.filter("_maybe").select("key", "id", "text").join(ranges, "key", "left").select("id", "text", "ranges")
     done = touched.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return untouched.union(done).withColumnRenamed("id", id_col)
