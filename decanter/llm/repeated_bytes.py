@@ -6,10 +6,12 @@ representatives. Neighbouring strings mostly share theirs; such a stretch of tex
 
 1. Texts are cut into segments, and segments with a representative that no other has drop out.
 2. Segments that occur twice as a whole are repeated throughout. One copy of each stays.
-3. The different segments of a representative go to the same shard. There all suffixes are
+3. Strings that are equal also agree on one side of the representative, over half the
+   remaining length. Segments that agree with no other on either side drop out.
+4. The different segments of a representative go to the same shard. There all suffixes are
    sorted by induction (:mod:`decanter.llm.suffix_order`), and neighbours that share
    ``length`` bytes are repeated. The number of shards follows the bytes to sort.
-4. Every byte that a repeated string covers is removed, in all its copies.
+5. Every byte that a repeated string covers is removed, in all its copies.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ SLICE = 1 << 20
 SHARD_BYTES = 2 << 20
 
 SEGMENTS = "representative long, content long, key long, start long, strings long, recurs boolean"
+PIECES = "representative long, key long, start long, open boolean, piece binary, sides array<long>, recurs boolean"
 RANGES = "key long, start long, strings long"
 
 
@@ -77,6 +80,28 @@ def _segments(values: np.ndarray, fits: np.ndarray, length: int, gram: int) -> t
     return least[first], first, strings, within > 1
 
 
+def _sides(pieces: list[bytes], hashes: np.ndarray, length: int, gram: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each piece, hashes of the text on either side of its representative, and whether one occurs twice in it."""
+    values = BYTE_VALUES[np.frombuffer(b"".join(pieces), np.uint8)]
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    ends = np.cumsum(sizes)
+    owners = np.repeat(np.arange(len(pieces)), sizes)[: max(0, len(values) - gram + 1)]
+    starts = np.arange(len(owners))
+    places = np.flatnonzero((run_hashes(values, starts, starts + gram) == hashes[owners]) & (starts + gram <= ends[owners]))
+    side = (length - gram) // 2
+    before = places[places - side >= (ends - sizes)[owners[places]]]
+    after = places[places + gram + side <= ends[owners[places]]]
+    found = np.concatenate([run_hashes(values, before - side, before + gram), ~run_hashes(values, after, after + gram + side)])
+    holders = owners[np.concatenate([before, after])]
+    order = np.lexsort((found, holders))
+    found, holders = found[order], holders[order]
+    again = (np.diff(found, prepend=~found[:1]) == 0) & (np.diff(holders, prepend=-1) == 0)
+    recurs = np.zeros(len(pieces), bool)
+    recurs[holders[again]] = True
+    found, holders = found[~again], holders[~again]
+    return np.split(found.view(np.int64), np.searchsorted(holders, np.arange(1, len(pieces)))), recurs
+
+
 def without_repeated_bytes(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, gram: int = GRAM
 ) -> DataFrame:
@@ -120,8 +145,6 @@ def without_repeated_bytes(
         F.count("*").alias("n"), F.max(open_).alias("open"), F.max(open_ & F.col("recurs")).alias("recurs")
     ).filter("open AND (n > 1 OR recurs)")
     to_sort = saved(contents.join(unsettled.select("representative"), "representative", "left_semi"), "unsettled")
-    total = to_sort.agg(F.sum(F.col("strings") + length)).first()[0] or 0
-    shards = total // SHARD_BYTES + 1
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
@@ -131,10 +154,12 @@ def without_repeated_bytes(
             owners = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
             begin = parts.field("start").to_numpy() + bounds[owners]
             end = begin + parts.field("strings").to_numpy() + length - 1
-            pieces = pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary())
+            pieces = [data[a:b].tobytes() for a, b in zip(begin, end, strict=True)]
+            sides, recurs = _sides(pieces, parts.field("representative").to_numpy().view(np.uint64), length, gram)
             keys = pa.array(batch.column("key").to_numpy()[owners])
-            columns = [parts.field("shard"), keys, parts.field("start"), parts.field("open"), pieces]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "key", "start", "open", "piece"])
+            columns = [parts.field("representative"), keys, parts.field("start"), parts.field("open"), pa.array(pieces, pa.binary())]
+            columns += [pa.array(sides, pa.list_(pa.int64())), pa.array(recurs)]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
 
     def sort_shard(rows: pa.Table) -> pa.Table:
         pieces = rows.column("piece").to_pylist()
@@ -147,11 +172,16 @@ def without_repeated_bytes(
         ranges = pa.table({"key": keys, "start": starts + first - begins[owners], "strings": strings})
         return ranges.filter(pa.array(undecided.astype(bool)))
 
-    place = F.struct(F.pmod(F.xxhash64("representative"), F.lit(shards)).alias("shard"), "start", "strings", open_.alias("open"))
+    place = F.struct("representative", "start", "strings", open_.alias("open"))
     by_text = to_sort.groupBy("key").agg(F.collect_list(place).alias("places"))
     sources = with_maybe(texts.select("key", "text"), bitmap_of(to_sort.select("key")), F.col("key")).filter("_maybe")
-    pieces = sources.select("key", "text").join(by_text, "key").mapInArrow(cut_out, "shard long, key long, start long, open boolean, piece binary")
-    in_part = pieces.groupBy("shard").applyInArrow(sort_shard, RANGES)
+    pieces = saved(sources.select("key", "text").join(by_text, "key").mapInArrow(cut_out, PIECES), "pieces")
+    sides = pieces.select("key", "start", "open", F.explode("sides").alias("side"))
+    agreed = sides.groupBy("side").agg(F.count("*").alias("n"), F.max("open").alias("open")).filter("n > 1 AND open").select("side")
+    agreeing = sides.join(agreed, "side", "left_semi").select("key", "start").union(pieces.filter("recurs").select("key", "start"))
+    close = saved(pieces.join(agreeing, ["key", "start"], "left_semi").select("representative", "key", "start", "open", "piece"), "close")
+    shards = (close.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) // SHARD_BYTES + 1
+    in_part = close.withColumn("shard", F.pmod(F.xxhash64("representative"), F.lit(shards))).groupBy("shard").applyInArrow(sort_shard, RANGES)
     repeated = saved(whole.select("key", "start", "strings").union(in_part), "repeated")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
