@@ -39,7 +39,10 @@ def _least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarra
 
 
 class _Queues:
-    """One queue of suffixes for each first symbol; entries come in the order in which they will leave."""
+    """One queue of suffixes for each first symbol; entries come in the order in which they will leave.
+
+    Common prefixes count up to ``limit``; with a limit of 0 they are not worked out.
+    """
 
     def __init__(self, limit: int) -> None:
         self.limit = limit
@@ -62,11 +65,12 @@ class _Queues:
         places, symbols, sources = places[order], symbols[order], sources[order]
         starts = np.flatnonzero(np.diff(symbols, prepend=-1))
         ends = np.append(starts[1:], len(symbols))
-        shared = np.empty(len(places), np.int32)
-        inner = np.ones(len(places), bool)
-        inner[starts] = False
-        inner = np.flatnonzero(inner)
-        shared[inner] = _least(common, sources[inner - 1] + 1, sources[inner])
+        shared = np.zeros(len(places), np.int32)
+        if self.limit:
+            inner = np.ones(len(places), bool)
+            inner[starts] = False
+            inner = np.flatnonzero(inner)
+            shared[inner] = _least(common, sources[inner - 1] + 1, sources[inner])
         present = symbols[starts]
         shared[starts] = np.minimum(self.since[present], lowest[sources[starts]])
         np.minimum(shared + 1, self.limit, out=shared)
@@ -117,13 +121,19 @@ def _induce(
     return _sweep(SYMBOLS - 1 - text, rising, runs, places[falling][::-1], downwards, limit)
 
 
+def _values(text: np.ndarray) -> np.ndarray:
+    return mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64))[text]
+
+
 def _common(text: np.ndarray, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
     """How many symbols two suffixes share, up to ``limit``."""
     padded = np.append(text, np.zeros(limit + 4, np.int16))
     in_fours = np.ndarray(len(padded) - 3, np.uint64, padded, strides=(2,))
-    shared = np.zeros(len(first), np.int32)
+    values = _values(padded)
+    equal = run_hashes(values, first, first + limit) == run_hashes(values, second, second + limit)
+    shared = np.where(equal, np.int32(limit), np.int32(0))
     for symbols, step in ((in_fours, 4), (padded, 1)):
-        going = np.arange(len(first))
+        going = np.flatnonzero(~equal)
         while len(going):
             at = shared[going]
             going = going[(symbols[first[going] + at] == symbols[second[going] + at]) & (at < limit)]
@@ -134,20 +144,28 @@ def _common(text: np.ndarray, first: np.ndarray, second: np.ndarray, limit: int)
 def _sorted_turns(text: np.ndarray, rising: np.ndarray, runs: np.ndarray, turns: np.ndarray, limit: int) -> np.ndarray:
     """The turns in the order of their suffixes; those that share ``limit`` symbols may come in any order."""
     by_symbol = turns[np.argsort(text[turns], kind="stable")]
-    places, _ = _induce(text, rising, runs, by_symbol, np.zeros(len(turns), np.int32), limit)
+    places, _ = _induce(text, rising, runs, by_symbol, np.zeros(len(turns), np.int32), 0)
     number = np.full(len(text), -1, np.int64)
     number[turns] = np.arange(len(turns))
     order = np.append(len(turns) - 1, number[places[::-1]])
     order = order[order >= 0]
-    stretches = run_hashes(mix(text.astype(np.uint64) + np.uint64(1)), turns, np.append(turns[1:] + 1, len(text)))
+    stretches = run_hashes(_values(text), turns, np.append(turns[1:] + 1, len(text)))
     rank = np.empty(len(turns), np.int64)
-    rank[order] = np.cumsum(np.diff(stretches[order], prepend=stretches[order[:1]]) != 0)
+    changes = np.diff(stretches[order], prepend=~stretches[order[:1]]) != 0
+    rank[order] = np.maximum.accumulate(np.where(changes, np.arange(len(order)), 0))
     step = 1
-    while step < limit and rank[order[-1]] < len(turns) - 1:
-        ahead = np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))
-        keys = rank * (len(turns) + 1) + ahead
-        order = np.argsort(keys)
-        rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    while step < limit:
+        # A rank is the first place of a group of equals; only those are sorted further.
+        same = np.diff(rank[order]) == 0
+        tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        if not len(tied):
+            break
+        ahead = order[tied] + step
+        keys = rank[order[tied]] * (len(turns) + 1) + np.where(ahead < len(turns), rank[np.minimum(ahead, len(turns) - 1)] + 1, 0)
+        by_key = np.argsort(keys)
+        keys, order[tied] = keys[by_key], order[tied][by_key]
+        changes = np.diff(keys, prepend=-1) != 0
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(changes, np.arange(len(tied)), 0))]
         step *= 2
     return turns[order]
 
