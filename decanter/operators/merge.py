@@ -25,6 +25,11 @@ from decanter.schemas import KEY, SALES_COLUMNS, TARGET_COLUMNS
 
 #: What a later delivery of a line may correct.
 AMOUNTS = ["bottles_sold", "sale_dollars", "volume_sold_liters", "volume_sold_gallons"]
+#: What a store number or an item number says about a line.
+ATTRIBUTES = {
+    "store_number": ["city", "county_number", "county"],
+    "item_number": ["category", "category_name", "vendor_number", "vendor_name"],
+}
 
 
 def _as_of(as_of: dt.datetime | str | None) -> Column:
@@ -160,3 +165,44 @@ def purge_key(df: DataFrame, key_value: str, key: str = KEY) -> DataFrame:
     """Rows whose key is not ``key_value``; null keys stay."""
     return delete_where(df, F.col(key) == F.lit(key_value))
 
+
+
+def first_deliveries(staging: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """A target with every keyed line once, as it was first delivered; lines without a key all stay.
+
+    Of deliveries at the same time the greatest row counts, column by column. The
+    greatest row is kept inside tasks first, so a line that came very often is no burden.
+    """
+    earliest = F.max(F.struct((-F.unix_micros("loaded_at")).alias("age"), *SALES_COLUMNS)).alias("line")
+    keyed = staging.filter(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("same_key")).agg(earliest)
+    rows = keyed.select(*[F.col("line")[c].alias(c) for c in SALES_COLUMNS]).union(staging.filter(F.col(KEY).isNull()).select(*SALES_COLUMNS))
+    return rows.select("*", _as_of(as_of).alias("created_time"), _as_of(as_of).alias("updated_time"))
+
+
+def _usual_values(lines: DataFrame, number: str, columns: list[str]) -> DataFrame:
+    """For each ``number``, the most frequent value of every column, as ``usual_<column>``; ties go to the smallest."""
+    counts = lines.filter(F.col(number).isNotNull()).groupBy(number, *columns).agg(F.count("*").alias("n"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("held")
+    sums = counts.select(number, "n", values).filter("held.value IS NOT NULL").groupBy(number, "held").agg(F.sum("n").alias("n"))
+    best = F.struct((-F.col("n")).alias("n"), F.col("held.value").alias("value"))
+    return sums.groupBy(number).agg(
+        *[F.min(F.when(F.col("held.column") == c, best))["value"].alias(f"usual_{c}") for c in columns]
+    )
+
+
+def backfilled(rows: DataFrame, lines: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """``rows`` with missing store and item attributes taken from ``lines`` of the same store or item, and ``filled``.
+
+    ``filled`` tells whether a row changed; such rows get a new ``updated_time``. Values
+    that are there never change, empty text included.
+    """
+    joined = rows
+    for number, columns in ATTRIBUTES.items():
+        joined = joined.join(_usual_values(lines, number, columns), number, "left")
+    attributes = [c for columns in ATTRIBUTES.values() for c in columns]
+    filled = F.lit(False)
+    for c in attributes:
+        filled = filled | (F.col(c).isNull() & F.col(f"usual_{c}").isNotNull())
+    new = {c: F.coalesce(c, f"usual_{c}") for c in attributes}
+    new["updated_time"] = F.when(filled, _as_of(as_of)).otherwise(F.col("updated_time"))
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in rows.columns], filled.alias("filled"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.operators import analytics as A
+from decanter.operators import invoices as I
 from decanter.session import ensure_utc
 from decanter.sources import tables
 
@@ -355,3 +356,48 @@ SELECT m.vendor_name, m.item_number, m.month, p.price AS prev_median_price, m.pr
        round(m.price - p.price, 4) AS change
 FROM m JOIN m p ON p.vendor_name = m.vendor_name AND p.item_number = m.item_number AND p.month = m.month - INTERVAL 1 MONTH
 """
+
+
+def incomplete_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that lack lines in the target, and which of those lines staging can supply."""
+    return I.incomplete_invoices(tables.target(spark, tables_dir), tables.staging(spark, tables_dir))
+
+
+INCOMPLETE_INVOICES_SQL = """
+WITH k AS (
+  SELECT invoice_and_item_number AS key, true AS loaded FROM target_lines
+  UNION ALL SELECT invoice_and_item_number, false FROM invoice_lines
+), l AS (
+  SELECT DISTINCT left(key, length(key) - 2) AS invoice, CAST(right(key, 2) AS INTEGER) AS line, loaded
+  FROM k WHERE regexp_full_match(right(key, 2), '[0-9]{2}') AND right(key, 2) <> '00'
+), i AS (SELECT invoice, max(line) AS last_line FROM l GROUP BY invoice HAVING bool_or(loaded))
+SELECT i.invoice, i.last_line,
+       coalesce(list(n::INTEGER ORDER BY n) FILTER (s.line IS NOT NULL), []) AS recoverable_lines,
+       coalesce(list(n::INTEGER ORDER BY n) FILTER (s.line IS NULL), []) AS lost_lines
+FROM i JOIN range(1, 100) r(n) ON n <= i.last_line
+LEFT JOIN l t ON t.invoice = i.invoice AND t.line = n AND t.loaded
+LEFT JOIN l s ON s.invoice = i.invoice AND s.line = n AND NOT s.loaded
+WHERE t.line IS NULL GROUP BY ALL
+"""
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five items most often sold on the same invoice as each item, from the target."""
+    return I.items_bought_together(tables.target(spark, tables_dir))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT left(invoice_and_item_number, length(invoice_and_item_number) - 2) AS invoice, item_number
+  FROM target_lines WHERE invoice_and_item_number IS NOT NULL AND item_number IS NOT NULL
+), c AS (SELECT item_number, count(*) AS n FROM b GROUP BY ALL),
+p AS (
+  SELECT x.item_number, y.item_number AS other_item, count(*) AS invoices_together
+  FROM b x JOIN b y ON x.invoice = y.invoice AND x.item_number <> y.item_number GROUP BY ALL
+)
+SELECT p.item_number, other_item, invoices_together,
+       invoices_together * (SELECT count(DISTINCT invoice) FROM b) / (a.n::DOUBLE * o.n) AS lift,
+       CAST(row_number() OVER (PARTITION BY p.item_number ORDER BY invoices_together DESC, o.n, other_item) AS INTEGER) AS rank
+FROM p JOIN c a ON a.item_number = p.item_number JOIN c o ON o.item_number = other_item
+QUALIFY rank <= 5
+"""

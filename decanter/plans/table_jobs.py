@@ -265,6 +265,29 @@ def restate_target(wh: Warehouse, staging: DataFrame, as_of: dt.datetime | str |
     return wh.read(RESTATEMENT)
 
 
+def rebuild_target(wh: Warehouse, staging: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Replace the whole target with the first delivery of every line in ``staging``, then the annual summary."""
+    run = runs.new_number()
+    held = [r[RUN] for r in runs.rows_of(wh, TARGET).select(RUN).distinct().collect()]
+    runs.add_rows(wh, TARGET, M.first_deliveries(staging, as_of), run)
+    runs.finish(wh, [run], "rebuild", replaced={TARGET: held})
+    replace_annual_summary(wh, target_rows(wh))
+    return target_rows(wh)
+
+
+def backfill_target(wh: Warehouse, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Fill missing store and item attributes of the target from its other lines, then replace the annual summary.
+
+    Only the runs that hold a filled line are written anew. Filling again changes nothing.
+    """
+    run, lines = runs.new_number(), runs.rows_of(wh, TARGET)
+    filled = M.backfilled(lines, lines, as_of).filter("filled")
+    held = runs.rewrite(wh, TARGET, filled, lambda rows: M.backfilled(rows, lines, as_of), run)
+    runs.finish(wh, [run], "backfill", replaced={TARGET: held})
+    replace_annual_summary(wh, target_rows(wh))
+    return target_rows(wh)
+
+
 def purge_key(wh: Warehouse, key_value: str, table_names: tuple[str, ...] = (TARGET, STAGING)) -> None:
     """Delete every row of one invoice key from each table, so a later merge cannot bring it back.
 
