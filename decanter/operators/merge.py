@@ -179,7 +179,7 @@ def first_deliveries(staging: DataFrame, as_of: dt.datetime | str | None = None)
     return rows.select("*", _as_of(as_of).alias("created_time"), _as_of(as_of).alias("updated_time"))
 
 
-def _usual_values(lines: DataFrame, number: str, columns: list[str]) -> DataFrame:
+def usual_values(lines: DataFrame, number: str, columns: list[str]) -> DataFrame:
     """For each ``number``, the most frequent value of every column, as ``usual_<column>``; ties go to the smallest."""
     counts = lines.filter(F.col(number).isNotNull()).groupBy(number, *columns).agg(F.count("*").alias("n"))
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("held")
@@ -190,15 +190,15 @@ def _usual_values(lines: DataFrame, number: str, columns: list[str]) -> DataFram
     )
 
 
-def backfilled(rows: DataFrame, lines: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """``rows`` with missing store and item attributes taken from ``lines`` of the same store or item, and ``filled``.
+def backfilled(rows: DataFrame, usual: dict[str, DataFrame], as_of: dt.datetime | str | None = None) -> DataFrame:
+    """``rows`` with missing store and item attributes taken from the usual values of each number, and ``filled``.
 
     ``filled`` tells whether a row changed; such rows get a new ``updated_time``. Values
     that are there never change, empty text included.
     """
     joined = rows
-    for number, columns in ATTRIBUTES.items():
-        joined = joined.join(_usual_values(lines, number, columns), number, "left")
+    for number, values in usual.items():
+        joined = joined.join(values, number, "left")
     attributes = [c for columns in ATTRIBUTES.values() for c in columns]
     filled = F.lit(False)
     for c in attributes:

@@ -26,7 +26,7 @@ from decanter.plans.runs import RUN, RUN_LOG
 from decanter.plans.summaries import REPORT_YEAR, YEARLY_TABLE_YEARS
 from decanter.plans.warehouse import TableExistsError, Warehouse
 from decanter.schemas import KEY, SALES_COLUMNS, SALES_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS
-from decanter.session import ensure_utc
+from decanter.session import ensure_utc, shared_dir
 from decanter.sources import tables
 
 TARGET = "target"
@@ -281,8 +281,10 @@ def backfill_target(wh: Warehouse, as_of: dt.datetime | str | None = None) -> Da
     Only the runs that hold a filled line are written anew. Filling again changes nothing.
     """
     run, lines = runs.new_number(), runs.rows_of(wh, TARGET)
-    filled = M.backfilled(lines, lines, as_of).filter("filled")
-    held = runs.rewrite(wh, TARGET, filled, lambda rows: M.backfilled(rows, lines, as_of), run)
+    shared_dir(wh.spark)
+    usual = {number: M.usual_values(lines, number, columns).checkpoint() for number, columns in M.ATTRIBUTES.items()}
+    filled = M.backfilled(lines, usual, as_of).filter("filled")
+    held = runs.rewrite(wh, TARGET, filled, lambda rows: M.backfilled(rows, usual, as_of), run)
     runs.finish(wh, [run], "backfill", replaced={TARGET: held})
     replace_annual_summary(wh, target_rows(wh))
     return target_rows(wh)
