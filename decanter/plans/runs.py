@@ -61,13 +61,14 @@ def finish(wh: Warehouse, numbers: list[int], job: str, run_id: int | None = Non
 def rows_of(wh: Warehouse, table: str, with_run: int = SEED) -> DataFrame:
     """The rows of ``table`` that count, those of the unfinished run ``with_run`` included.
 
-    The log has one short row per run, so Spark can broadcast it and skip the
-    partitions of other runs.
+    The log has one short row per run. It is broadcast, so rows stay where they are
+    read: dealt out by their run, all rows of a large run would meet in one task.
     """
     runs, rows = log(wh), wh.read(table)
     named = runs.select(RUN).union(wh.spark.createDataFrame([(SEED,), (with_run,)], "run long"))
     replaced = runs.select(F.explode(F.col("replaced")[table]).alias(RUN))
-    return rows.join(named.join(replaced, RUN, "left_anti"), RUN, "left_semi").select(rows.columns)
+    counting = named.join(F.broadcast(replaced), RUN, "left_anti")
+    return rows.join(F.broadcast(counting), RUN, "left_semi").select(rows.columns)
 
 
 def add_rows(wh: Warehouse, table: str, rows: DataFrame, run: int) -> int:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from decanter.operators.reports import ingest_backlog
 from decanter.plans import ingest_jobs as IJ
+from decanter.plans import runs
 from decanter.plans import table_jobs as TJ
-from decanter.plans.warehouse import Warehouse
+from decanter.plans.warehouse import Warehouse, setting
 from decanter.schemas import KEY, SALES_COLUMNS
 from decanter.sources import tables
 from decanter.streaming import jobs as SJ
@@ -110,3 +111,11 @@ def test_a_replaced_table_is_found_after_a_restart(spark):
     wh.replace("t", wh.read("t").filter("part = 1"), partition_by=["part"])
     _forget(spark, wh)
     assert Warehouse(spark, wh.root).read("t").count() == 5
+
+
+def test_rows_of_one_run_are_not_gathered_in_one_task(spark):
+    wh = Warehouse.fresh(spark, "t-large-run")
+    wh.create("t", spark.range(0, 4000, 1, 4).withColumn(runs.RUN, F.lit(runs.SEED).cast("long")), partition_by=[runs.RUN])
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        places = runs.rows_of(wh, "t").groupBy(F.spark_partition_id()).count().collect()
+    assert len(places) > 1 and sum(r["count"] for r in places) == 4000
