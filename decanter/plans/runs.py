@@ -84,13 +84,14 @@ def rewrite(wh: Warehouse, table: str, touched: DataFrame, changed: Callable[[Da
     return held
 
 
-def fold(wh: Warehouse, table: str, order: list[str], rows_per_run: int = 5_000_000) -> None:
+def fold(wh: Warehouse, table: str, order: list[str], rows_per_run: int = 1_000_000) -> None:
     """Store all rows that count in a few large runs, sorted by ``order``; what does not count is left behind.
 
     The new version takes the place of the old one in a single step, so readers see
     every row once throughout. The log keeps the folded runs: one that is repeated
     later still finds itself finished. Rows with close values of ``order`` share
-    a run, so that a later change of one key rewrites little.
+    a run, so that a later change of one key rewrites little. One task sorts and writes
+    one run, so ``rows_per_run`` bounds its memory.
     """
     rows = rows_of(wh, table)
     parts = max(1, -(-rows.count() // rows_per_run))
@@ -98,6 +99,7 @@ def fold(wh: Warehouse, table: str, order: list[str], rows_per_run: int = 5_000_
     number = (F.lit(first) + F.spark_partition_id()).cast("long")
     # The new numbers count before any row has them.
     finish(wh, list(range(first, first + parts)), "fold")
-    folded = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn(RUN, number)
+    # Sorted by run as well, rows are in the order that a partitioned write needs, and are not sorted again.
+    folded = rows.repartitionByRange(parts, *order).withColumn(RUN, number).sortWithinPartitions(RUN, *order)
     wh.replace(table, folded.select(rows.columns), partition_by=[RUN])
     wh.replace(RUN_LOG, log(wh).coalesce(1))

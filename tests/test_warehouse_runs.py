@@ -119,3 +119,16 @@ def test_rows_of_one_run_are_not_gathered_in_one_task(spark):
     with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
         places = runs.rows_of(wh, "t").groupBy(F.spark_partition_id()).count().collect()
     assert len(places) > 1 and sum(r["count"] for r in places) == 4000
+
+
+def test_a_folded_run_is_sorted(spark):
+    wh = Warehouse.fresh(spark, "t-sorted")
+    mixed = spark.range(0, 4000, 1, 4).select(((F.col("id") * 7919) % 4000).alias("id"), (F.col("id") % 3).alias(runs.RUN))
+    wh.create("t", mixed, partition_by=[runs.RUN])
+    runs.finish(wh, [0, 1, 2], "test")
+    runs.fold(wh, "t", ["id"], rows_per_run=1500)
+    files = wh.read("t").inputFiles()
+    assert len(files) == 3 and wh.read("t").count() == 4000
+    for file in files:
+        ids = [r["id"] for r in spark.read.parquet(file).collect()]
+        assert ids == sorted(ids)
