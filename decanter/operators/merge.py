@@ -10,7 +10,8 @@ The merge follows SQL ``MERGE ... WHEN NOT MATCHED THEN INSERT`` on the key:
 Plan shape. One scan of the source is anti-joined with the bare key column of
 the target. An anti join keeps null keys by itself, and adaptive execution
 splits a key that holds a large share of the source over several tasks. It
-could not do that if the target's keys were made distinct first.
+could not do that if the target's keys were made distinct first. The join sorts and
+merges: judged by their compressed files, millions of keys look small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _as_of(as_of: dt.datetime | str | None) -> Column:
 
 def merge_insert_new(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The source rows a merge inserts, as a multiset of the 24 sales columns."""
-    return source.select(*SALES_COLUMNS).join(target.select(key), key, "left_anti").select(*SALES_COLUMNS)
+    return source.select(*SALES_COLUMNS).join(target.select(key).hint("merge"), key, "left_anti").select(*SALES_COLUMNS)
 
 
 def merge_row_count(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
