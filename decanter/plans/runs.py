@@ -73,7 +73,7 @@ def rows_of(wh: Warehouse, table: str, with_run: int = SEED) -> DataFrame:
 
 def add_rows(wh: Warehouse, table: str, rows: DataFrame, run: int) -> int:
     """Write ``rows`` under ``run`` and return how many there are; columns are matched by name."""
-    return wh.append(table, rows.withColumn(RUN, F.lit(run)).select(wh.read(table).columns))
+    return wh.append(table, rows, {RUN: run})
 
 
 def rewrite(wh: Warehouse, table: str, touched: DataFrame, changed: Callable[[DataFrame], DataFrame], run: int) -> list[int]:

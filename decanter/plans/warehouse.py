@@ -135,10 +135,17 @@ class Warehouse:
     def create_empty(self, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
         return self.create(table, self.spark.createDataFrame([], schema), partition_by)
 
-    def append(self, table: str, df: DataFrame) -> int:
-        """Append rows by column position, keeping duplicates; returns how many there were."""
+    def append(self, table: str, df: DataFrame, partition: dict[str, int] | None = None) -> int:
+        """Append rows, keeping duplicates; returns how many there were.
+
+        Columns go by position. Rows for one ``partition`` go by name and take its
+        values: as Spark then knows that these are constant, it need not sort the rows by them.
+        """
         written = Observation()
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
+        rows = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        if partition:
+            rows = rows.withColumns({c: F.lit(v) for c, v in partition.items()}).select(self.read(table).columns)
+        rows.write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
         return written.get["rows"]
 
