@@ -18,10 +18,13 @@ prefix in every reported path.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from decanter.session import ensure_grouped_files
+
 #: Files up to this size are read as one text.
 WHOLE_BYTES = 16 << 20
 
@@ -54,6 +57,7 @@ def list_files(spark: SparkSession, landing_dir: str, recorded_root: str | None
     The binary-file source is used for its listing only: the content column is
     never selected, so no file is read. Zero-byte files are not listed.
     """
+    ensure_grouped_files(spark)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -93,24 +97,43 @@ def exact_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None,
-               files: list[str] | None = None) -> DataFrame:
-    """Every physical line under ``landing_dir``, or of these ``files`` in it, as (file_path, line_number, line)."""
-    source = landing_dir if files is None else [exact_path(path) for path in files]
-    size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
-    name = recorded_path(decoded_path(path), landing_dir, recorded_root).alias("file_path")
-    reader = spark.read.option("recursiveFileLookup", "true")
-
-    text = reader.text(source, wholetext=True).filter(size <= WHOLE_BYTES).select(name, F.split("value", "\n").alias("lines"))
+def whole_lines(texts: DataFrame) -> DataFrame:
+    """Cut (file_path, value) rows with the text of whole files into (file_path, line_number, line)."""
+    cut = texts.select("file_path", F.split("value", "\n").alias("lines"))
     # What follows the last newline is a line only if it has characters.
     filled = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
-    lines = text.select("file_path", F.posexplode(filled).alias("place", "line")).select(
+    return cut.select("file_path", F.posexplode(filled).alias("place", "line")).select(
         "file_path", (F.col("place") + 1).cast("long").alias("line_number"), line_text(F.col("line")).alias("line")
     )
-    large = reader.option("lineSep", "\n").text(source).filter(size > WHOLE_BYTES)
-    if not large.take(1):
-        return lines
-    return lines.union(number_lines(large.select(
-        name, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
-        line_text(F.col("value")).alias("line"),
-    )))
+
+
+def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None = None,
+               files: list[str] | None = None, large_files: list[str] | None = None) -> DataFrame:
+    """Every physical line under ``landing_dir``, or of these ``files`` in it, as (file_path, line_number, line).
+
+    A caller that knows the sizes names in ``large_files`` those of ``files`` that are larger
+    than ``WHOLE_BYTES``. Otherwise all files are listed once more to find them.
+    """
+    ensure_grouped_files(spark)
+    size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
+    name = recorded_path(decoded_path(path), landing_dir, recorded_root).alias("file_path")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if large_files is None:
+        source = landing_dir if files is None else [exact_path(path) for path in files]
+        whole = reader.text(source, wholetext=True).filter(size <= WHOLE_BYTES)
+        large = reader.option("lineSep", "\n").text(source).filter(size > WHOLE_BYTES)
+        large = large if large.take(1) else None
+    else:
+        small = sorted(set(files) - set(large_files))
+        whole = reader.text([exact_path(path) for path in small], wholetext=True) if small else None
+        large = reader.option("lineSep", "\n").text([exact_path(path) for path in large_files]) if large_files else None
+
+    parts = []
+    if whole is not None:
+        parts.append(whole_lines(whole.select(name, "value")))
+    if large is not None:
+        parts.append(number_lines(large.select(
+            name, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+            line_text(F.col("value")).alias("line"),
+        )))
+    return reduce(DataFrame.union, parts)

@@ -152,15 +152,16 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", FILES_PER_LOAD)
         .load(landing_dir)
-        .select("path")
+        .select("path", "length")
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run = run_number(spark, batch_id)
         named = batch.withColumn("file_path", landing.recorded_path(F.col("path"), landing_dir, recorded_root))
-        files = [row["path"] for row in IJ.new_files(wh, named, destination).collect()]
+        files = IJ.new_files(wh, named, destination).collect()
         if files:
-            lines = landing.read_lines(spark, landing_dir, recorded_root, files)
+            large = [row["path"] for row in files if row["length"] > landing.WHOLE_BYTES]
+            lines = landing.read_lines(spark, landing_dir, recorded_root, [row["path"] for row in files], large)
             IJ.write_load(wh, lines, run, current_time(load_time), data_files_only, destination)
         if after_load:
             after_load(run)

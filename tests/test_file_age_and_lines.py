@@ -45,3 +45,27 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "WHOLE_BYTES", 100)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "300b"):
         assert read()[1] == expected
+
+
+def test_files_of_known_sizes_read_the_same(spark, tmp_path, monkeypatch):
+    for name, lines in {"a.csv": 3, "b[1].csv": 400}.items():
+        (tmp_path / name).write_text("line\r\n" * lines)
+    small, large = str(tmp_path / "a.csv"), str(tmp_path / "b[1].csv")
+    monkeypatch.setattr(landing, "WHOLE_BYTES", 100)
+    expected = sorted(map(tuple, read_lines(spark, str(tmp_path)).collect()))
+    assert len(expected) == 403
+    assert sorted(map(tuple, read_lines(spark, str(tmp_path), None, [small, large], [large]).collect())) == expected
+    assert read_lines(spark, str(tmp_path), None, [large], [large]).count() == 400
+    assert read_lines(spark, str(tmp_path), None, [small], []).count() == 3
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "a.csv").write_text("head\nline\n")
+    spark.sparkContext.setJobGroup("listing", "many folders")
+    assert read_lines(spark, str(tmp_path)).count() == 300
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= 64
