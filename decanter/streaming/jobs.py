@@ -191,17 +191,21 @@ def landing_to_summary(spark: SparkSession, landing_dir: str, wh: Warehouse, as_
                        recorded_root: str | None = None, every: str | None = None) -> StreamingQuery:
     """Take arriving files all the way: load them, merge them into the target, rebuild the summary and report.
 
-    Every load is followed by a refresh if changes of staging are pending, be they
-    loaded or made by hand. A refresh that an earlier process left open is done
-    first. Without new files or changes nothing is written.
+    All waiting files are loaded, in as many loads as it takes, before one refresh takes up the
+    changes of staging, be they loaded or made by hand. With ``every`` each load is followed by a
+    refresh. A refresh that an earlier process left open is done first. Without new files or
+    changes nothing is written.
     """
     ensure_utc(spark)
     IJ.ensure_tables(wh)
     TJ.refresh_if_changed(wh, runs.new_number(), as_of)
-    return auto_ingest(
+    query = auto_ingest(
         spark, landing_dir, wh, _checkpoint_for(wh, landing_dir), recorded_root, as_of, every, data_files_only=False,
-        after_load=lambda run: TJ.refresh_if_changed(wh, run, as_of),
+        after_load=(lambda run: TJ.refresh_if_changed(wh, run, as_of)) if every else None,
     )
+    if not every:
+        TJ.refresh_if_changed(wh, runs.new_number(), as_of)
+    return query
 
 
 # ---------------------------------------------------------------- gated refresh

@@ -132,3 +132,15 @@ def test_a_folded_run_is_sorted(spark):
     for file in files:
         ids = [r["id"] for r in spark.read.parquet(file).collect()]
         assert ids == sorted(ids)
+
+
+def test_waiting_files_are_taken_up_by_one_refresh(spark, tmp_path, small_dir, monkeypatch):
+    landing, wh = tmp_path / "landing", Warehouse(spark, str(tmp_path / "wh"))
+    TJ.seed_target(wh, tables.target(spark, small_dir).limit(0))
+    for name in "abc":
+        _land(landing, f"{name}.csv", name)
+    monkeypatch.setattr(SJ, "FILES_PER_LOAD", 1)
+    SJ.landing_to_summary(spark, str(landing), wh, AS_OF)
+    assert _keys(TJ.target_rows(wh)) == ["a", "b", "c"]
+    log = runs.log(wh).groupBy("job").count().collect()
+    assert {r["job"]: r["count"] for r in log} == {"load": 3, "refresh": 1}
