@@ -204,7 +204,10 @@ def landing_to_summary(spark: SparkSession, landing_dir: str, wh: Warehouse, as_
         after_load=(lambda run: TJ.refresh_if_changed(wh, run, as_of)) if every else None,
     )
     if not every:
-        TJ.refresh_if_changed(wh, runs.new_number(), as_of)
+        try:
+            TJ.refresh_if_changed(wh, runs.new_number(), as_of)
+        except Exception as err:
+            raise RuntimeError(f"the files are loaded, but their refresh failed and is left to the next run: {err!r}") from err
     return query
 
 
