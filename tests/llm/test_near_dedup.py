@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from decanter.llm import near_dedup, queries
+from decanter.llm import near_dedup, queries, sieve
 from decanter.llm.links import components
 from decanter.llm.near_dedup import near_duplicates, signatures, sketches
 
@@ -131,3 +131,15 @@ def test_a_family_of_barely_similar_texts_moves_few_sets(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
     assert got == {doc_id: e for (doc_id, _), e in zip(rows, expected(rows), strict=True)}
     assert sum(moved) < 20 * len(rows)
+
+
+def test_copies_are_left_out_without_moving_texts(spark, monkeypatch):
+    """With few bits, many other documents share one with a copy; they stay, and their texts are not shuffled."""
+    monkeypatch.setattr(sieve, "SLOTS", 64)
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(60)], "doc long, text string")
+    copies = spark.createDataFrame([(i,) for i in range(0, 60, 6)], "doc long")
+    left = near_dedup._without_copies(texts, copies, texts.select("doc"))
+    kept = {r.doc for r in left.collect()}
+    assert kept >= {i for i in range(60) if i % 6} and len(kept) < 60
+    plan = left._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btext#", plan)
