@@ -23,17 +23,22 @@ from decanter.functions.conversion import convert, first_bad_column
 from decanter.schemas import LOAD_FAILED, LOADED, PARTIALLY_LOADED, SALES_FIELDS, SALES_COLUMNS
 
 _TEXT = "_t_"
+_PARTS = "_parts"
 
 
-def _fields(line: Column) -> list[Column]:
-    parts = F.split(line, ",", -1)
-    return [F.nullif(F.get(parts, i), F.lit("")).alias(name) for i, name in enumerate(SALES_COLUMNS)]
+def _cut(lines: DataFrame) -> DataFrame:
+    """``lines`` with the parts of each line, in a column of their own so that a line is split only once."""
+    return lines.withColumn(_PARTS, F.split("line", ",", -1))
+
+
+def _fields() -> list[Column]:
+    return [F.nullif(F.get(_PARTS, F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(SALES_COLUMNS)]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines split into the 24 sales columns as text: source_file, line_number, fields."""
-    return lines.filter(F.col("line_number") > 1).select(
-        F.col("file_path").alias("source_file"), "line_number", *_fields(F.col("line"))
+    return _cut(lines.filter(F.col("line_number") > 1)).select(
+        F.col("file_path").alias("source_file"), "line_number", *_fields()
     )
 
 
@@ -44,11 +49,11 @@ def annotated_lines(lines: DataFrame) -> DataFrame:
     data lines and the per-file history, which must also see header-only files.
     """
     data = F.col("line_number") > 1
-    fields = lines.select(
+    fields = _cut(lines).select(
         F.col("file_path").alias("source_file"),
         "line_number",
         "line",
-        *[c.alias(_TEXT + n) for c, n in zip(_fields(F.col("line")), SALES_COLUMNS)],
+        *[c.alias(_TEXT + n) for c, n in zip(_fields(), SALES_COLUMNS)],
     )
     with_error = fields.withColumn("error_column", F.when(data, first_bad_column(_TEXT)))
     value = F.lit(None).cast("string")

@@ -2,7 +2,9 @@
 
 CSV has no row index, so line numbers are made while reading, without moving the lines:
 
-* A file of up to ``WHOLE_BYTES`` is read as one text and cut into lines inside its task.
+* A file of up to ``WHOLE_BYTES`` is read as one value and cut into lines inside its task. The
+  binary-file source reads it, as the text source sets up a Hadoop job for each file that it reads
+  whole. Only compressed files go to the text source, which unpacks them.
 * A larger file is split over tasks. Each line carries its file, the start of
   its split and ``monotonically_increasing_id()``, which counts rows within a task.
   A small aggregate with one row per split turns these into line numbers.
@@ -27,6 +29,8 @@ from decanter.session import ensure_grouped_files
 
 #: Files up to this size are read as one text.
 WHOLE_BYTES = 16 << 20
+#: Names of files that the text source unpacks.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def _relative(path: Column, landing_dir: str) -> Column:
@@ -117,20 +121,30 @@ def read_lines(spark: SparkSession, landing_dir: str, recorded_root: str | None
     ensure_grouped_files(spark)
     size, path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
     name = recorded_path(decoded_path(path), landing_dir, recorded_root).alias("file_path")
-    reader = spark.read.option("recursiveFileLookup", "true")
+    packed = F.col("_metadata.file_name").rlike(COMPRESSED)
+    binary = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    text = spark.read.option("recursiveFileLookup", "true")
+    unpacked = large = None
     if large_files is None:
         source = landing_dir if files is None else [exact_path(path) for path in files]
-        whole = reader.text(source, wholetext=True).filter(size <= WHOLE_BYTES)
-        large = reader.option("lineSep", "\n").text(source).filter(size > WHOLE_BYTES)
-        large = large if large.take(1) else None
+        plain = binary.load(source).filter((F.col("length") <= WHOLE_BYTES) & ~packed)
+        lines = text.option("lineSep", "\n").text(source)
+        if lines.filter((size > WHOLE_BYTES) | packed).take(1):
+            unpacked = text.text(source, wholetext=True).filter((size <= WHOLE_BYTES) & packed)
+            large = lines.filter(size > WHOLE_BYTES)
     else:
         small = sorted(set(files) - set(large_files))
-        whole = reader.text([exact_path(path) for path in small], wholetext=True) if small else None
-        large = reader.option("lineSep", "\n").text([exact_path(path) for path in large_files]) if large_files else None
+        plain_files = [exact_path(path) for path in small if not re.search(COMPRESSED, path)]
+        packed_files = [exact_path(path) for path in small if re.search(COMPRESSED, path)]
+        plain = binary.load(plain_files) if plain_files else None
+        unpacked = text.text(packed_files, wholetext=True) if packed_files else None
+        large = text.option("lineSep", "\n").text([exact_path(path) for path in large_files]) if large_files else None
 
     parts = []
-    if whole is not None:
-        parts.append(whole_lines(whole.select(name, "value")))
+    if plain is not None:
+        parts.append(whole_lines(plain.select(name, F.col("content").cast("string").alias("value"))))
+    if unpacked is not None:
+        parts.append(whole_lines(unpacked.select(name, "value")))
     if large is not None:
         parts.append(number_lines(large.select(
             name, F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),

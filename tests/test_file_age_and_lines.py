@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import shutil
 import time
 
+from decanter.operators.ingest import annotated_lines, parse_lines
 from decanter.plans.warehouse import setting
 from decanter.sources import landing
 from decanter.sources.landing import read_lines
@@ -69,3 +71,27 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stages and max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= 64
+
+
+def test_packed_files_and_odd_bytes_read_as_text(spark, tmp_path):
+    # Made up for the test: a byte order mark, a byte that is not UTF-8, and a packed copy of the same file.
+    text = b"\xef\xbb\xbfhead\nna\xefve, \xc3\xa9t\xc3\xa9\r\n\nlast"
+    (tmp_path / "a b+c%20.csv").write_bytes(text)
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(text))
+    files = [str(tmp_path / name) for name in ("a b+c%20.csv", "d.csv.gz")]
+    expected = {(os.path.basename(file), i + 1, line) for file in files
+                for i, line in enumerate(["\ufeffhead", "na\ufffdve, \xe9t\xe9", "", "last"])}
+    for lines in (read_lines(spark, str(tmp_path), ""), read_lines(spark, str(tmp_path), "", files, [])):
+        assert sorted((r.file_path.strip("/"), r.line_number, r.line) for r in lines.collect()) == sorted(expected)
+
+
+def test_small_files_are_read_without_a_job_for_each(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("head\nline\n")
+    plan = read_lines(spark, str(tmp_path), None, [str(tmp_path / "a.csv")], [])._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "Scan text" not in plan
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "INV-1,2024-01-01")], "file_path string, line_number long, line string")
+    for fields in (parse_lines(lines), annotated_lines(lines)):
+        assert fields._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
