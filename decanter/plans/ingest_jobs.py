@@ -115,9 +115,12 @@ def ensure_tables(warehouse: Warehouse) -> None:
 
 
 def new_files(warehouse: Warehouse, files: DataFrame, destination: str = STAGING) -> DataFrame:
-    """Those of ``files`` that no load has brought to ``destination`` yet."""
+    """Those of ``files`` that no load has brought to ``destination`` yet.
+
+    The history grows with every load, so it is not broadcast.
+    """
     loaded = runs.rows_of(warehouse, HISTORY).filter(F.col("destination") == destination).select("file_path")
-    return files.join(loaded, "file_path", "left_anti")
+    return files.join(loaded.hint("merge"), "file_path", "left_anti")
 
 
 def write_load(warehouse: Warehouse, lines: DataFrame, load_id: int, load_time: Column,

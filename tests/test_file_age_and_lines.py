@@ -8,7 +8,8 @@ import shutil
 import time
 
 from decanter.operators.ingest import annotated_lines, parse_lines
-from decanter.plans.warehouse import setting
+from decanter.plans.ingest_jobs import ensure_tables, new_files
+from decanter.plans.warehouse import Warehouse, setting
 from decanter.sources import landing
 from decanter.sources.landing import read_lines
 from decanter.streaming.jobs import consume_changes
@@ -95,3 +96,11 @@ def test_a_line_is_split_once(spark):
     lines = spark.createDataFrame([("a.csv", 2, "INV-1,2024-01-01")], "file_path string, line_number long, line string")
     for fields in (parse_lines(lines), annotated_lines(lines)):
         assert fields._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_the_load_history_is_not_broadcast(spark):
+    wh = Warehouse.fresh(spark, "history")
+    ensure_tables(wh)
+    files = new_files(wh, spark.createDataFrame([("a.csv",)], "file_path string"))
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [file_path" in plan and files.count() == 1
