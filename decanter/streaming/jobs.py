@@ -28,7 +28,7 @@ from decanter.operators import changes as C
 from decanter.plans import ingest_jobs as IJ
 from decanter.plans import runs
 from decanter.plans import table_jobs as TJ
-from decanter.plans.warehouse import Warehouse
+from decanter.plans.warehouse import Warehouse, setting
 from decanter.schemas import SALES_SCHEMA, STAGING_SCHEMA
 from decanter.session import ensure_utc, new_run_dir
 from decanter.sources import landing
@@ -166,7 +166,9 @@ def auto_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint
         if after_load:
             after_load(run)
 
-    return _start(arrivals.writeStream.foreachBatch(load), checkpoint, every)
+    # A task reads many small files, so where each of them lies is of no use, and listings are half as long without it.
+    with setting(spark, "spark.sql.sources.ignoreDataLocality", "true"):
+        return _start(arrivals.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def _checkpoint_for(wh: Warehouse, landing_dir: str) -> str:
