@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from decanter.session import ensure_grouped_files, new_run_dir
+from decanter.session import ensure_grouped_files, ensure_small_parts, new_run_dir
 
 
 class TableExistsError(RuntimeError):
@@ -62,6 +62,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._written: set[str] = set()
         ensure_grouped_files(spark)
+        ensure_small_parts(spark)
         self.database = database or f"decanter_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._find_tables()

@@ -162,3 +162,10 @@ def _parts_after_shuffle(spark, rows) -> int:
 def test_merged_rows_do_not_meet_in_one_task(spark, sf_dir):
     new = M.merge_insert_new(tables.staging(spark, sf_dir), tables.target(spark, sf_dir).limit(100))
     assert _parts_after_shuffle(spark, new) > 1
+
+
+def test_filled_rows_do_not_meet_in_one_task(spark, sf_dir):
+    Warehouse.fresh(spark, "t-filled")
+    lines = tables.target(spark, sf_dir)
+    usual = {number: M.usual_values(lines, number, columns) for number, columns in M.ATTRIBUTES.items()}
+    assert _parts_after_shuffle(spark, M.backfilled(lines, usual, AS_OF)) > 1
