@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from decanter.functions.columns import current_time
 from decanter.schemas import KEY, SALES_COLUMNS, TARGET_COLUMNS
-from decanter.session import ensure_small_parts
 
 #: What a later delivery of a line may correct.
 AMOUNTS = ["bottles_sold", "sale_dollars", "volume_sold_liters", "volume_sold_gallons"]
@@ -40,7 +39,6 @@ def _as_of(as_of: dt.datetime | str | None) -> Column:
 
 def merge_insert_new(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The source rows a merge inserts, as a multiset of the 24 sales columns."""
-    ensure_small_parts(source.sparkSession)
     return source.select(*SALES_COLUMNS).join(target.select(key).hint("merge"), key, "left_anti").select(*SALES_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from decanter.plans.warehouse import Warehouse
+from decanter.plans.warehouse import Warehouse, small_parts
 
 RUN_LOG = "run_log"
 #: The partition column that holds the run number of every row.
@@ -78,7 +78,8 @@ def add_rows(wh: Warehouse, table: str, rows: DataFrame, run: int) -> int:
 
 def rewrite(wh: Warehouse, table: str, touched: DataFrame, changed: Callable[[DataFrame], DataFrame], run: int) -> list[int]:
     """Write the runs that hold ``touched`` rows anew under ``run``, as ``changed`` returns them; returns these runs."""
-    held = [r[RUN] for r in touched.select(RUN).distinct().collect()]
+    with small_parts(wh.spark):
+        held = [r[RUN] for r in touched.select(RUN).distinct().collect()]
     if held:
         add_rows(wh, table, changed(rows_of(wh, table).filter(F.col(RUN).isin(held))), run)
     return held

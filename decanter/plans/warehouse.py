@@ -26,14 +26,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from decanter.session import ensure_grouped_files, ensure_small_parts, new_run_dir
+from decanter.session import ensure_grouped_files, new_run_dir
 
 
 class TableExistsError(RuntimeError):
@@ -41,6 +41,8 @@ class TableExistsError(RuntimeError):
 
 
 VERSIONS = "name string, path string, columns string, partitions string, saved_at timestamp"
+#: Parts that a shuffle deals its rows out to at least; more than 200 would make Spark sort rows before it writes them.
+SHUFFLE_PARTS = 200
 
 
 @contextmanager
@@ -54,6 +56,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.unset(key) if previous is None else spark.conf.set(key, previous)
 
 
+def small_parts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the shuffles of a statement deal rows out to many parts, whatever ``spark.sql.shuffle.partitions`` says.
+
+    A task that joins sorted rows holds its whole part in memory, so with few parts its memory grows
+    with the tables. Adaptive execution puts small parts together again, up to a size that suits a task.
+    """
+    parts = max(SHUFFLE_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))
+
+
 class Warehouse:
     """A catalog database whose tables live under ``root``; the same folder always gets the same database."""
 
@@ -62,7 +74,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._written: set[str] = set()
         ensure_grouped_files(spark)
-        ensure_small_parts(spark)
         self.database = database or f"decanter_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
         self._find_tables()
@@ -129,7 +140,7 @@ class Warehouse:
         writer = df.write.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"), small_parts(self.spark):
             writer.saveAsTable(self.name(table))
         self._list_version(table, path, partition_by)
         return self.read(table)
@@ -147,7 +158,8 @@ class Warehouse:
         rows = df.observe(written, F.count(F.lit(1)).alias("rows"))
         if partition:
             rows = rows.withColumns({c: F.lit(v) for c, v in partition.items()}).select(self.read(table).columns)
-        rows.write.insertInto(self.name(table))
+        with small_parts(self.spark):
+            rows.write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
         return written.get["rows"]
 
@@ -171,7 +183,8 @@ class Warehouse:
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        with small_parts(self.spark):
+            writer.save(path)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         self._list_version(table, path, partition_by)

@@ -6,7 +6,6 @@ import contextlib
 
 from pyspark.sql import functions as F
 
-from decanter.operators import merge as M
 from decanter.operators.reports import ingest_backlog
 from decanter.plans import ingest_jobs as IJ
 from decanter.plans import runs
@@ -149,23 +148,24 @@ def test_waiting_files_are_taken_up_by_one_refresh(spark, tmp_path, small_dir, m
     assert {r["job"]: r["count"] for r in log} == {"load": 3, "refresh": 1}
 
 
-def _parts_after_shuffle(spark, rows) -> int:
-    """Over how many tasks ``rows`` are spread if the session asks for one part, no table is broadcast and 16 KB are a large part."""
+def _files_written(spark, wh: Warehouse, job) -> int:
+    """How many tasks write the target in ``job`` if the session asks for one part, no table is broadcast and 16 KB are a large part."""
     limits = {"shuffle.partitions": "1", "autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1",
               "adaptive.advisoryPartitionSizeInBytes": "16k", "adaptive.coalescePartitions.minPartitionSize": "16k"}
     with contextlib.ExitStack() as stack:
         for name, value in limits.items():
             stack.enter_context(setting(spark, f"spark.sql.{name}", value))
-        return len(rows.groupBy(F.spark_partition_id()).agg(F.max(F.xxhash64(*rows.columns))).collect())
+        job()
+    return wh.read(TJ.TARGET).filter(F.col(runs.RUN) != runs.SEED).select(F.input_file_name()).distinct().count()
 
 
 def test_merged_rows_do_not_meet_in_one_task(spark, sf_dir):
-    new = M.merge_insert_new(tables.staging(spark, sf_dir), tables.target(spark, sf_dir).limit(100))
-    assert _parts_after_shuffle(spark, new) > 1
+    wh = Warehouse.fresh(spark, "t-merged")
+    TJ.seed_target(wh, tables.target(spark, sf_dir).limit(100))
+    assert _files_written(spark, wh, lambda: TJ.refresh_target(wh, tables.staging(spark, sf_dir), 1, AS_OF)) > 1
 
 
 def test_filled_rows_do_not_meet_in_one_task(spark, sf_dir):
-    Warehouse.fresh(spark, "t-filled")
-    lines = tables.target(spark, sf_dir)
-    usual = {number: M.usual_values(lines, number, columns) for number, columns in M.ATTRIBUTES.items()}
-    assert _parts_after_shuffle(spark, M.backfilled(lines, usual, AS_OF)) > 1
+    wh = Warehouse.fresh(spark, "t-filled")
+    TJ.seed_target(wh, tables.target(spark, sf_dir))
+    assert _files_written(spark, wh, lambda: TJ.backfill_target(wh, AS_OF)) > 1
